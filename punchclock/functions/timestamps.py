@@ -20,10 +20,6 @@ OVERTIME_THRESHOLD_SECONDS = 8 * 3600
 MICROS_PER_UNIT = 1_000_000
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, INSTANT_PATTERN, idx)
-
-
 def parse_instant(date_text: Column | str, time_text: Column | str) -> Column:
     """Parse ``date + ' ' + time`` into a struct describing the instant, or null.
 
@@ -31,19 +27,22 @@ def parse_instant(date_text: Column | str, time_text: Column | str) -> Column:
     since 1970-01-01, fraction dropped), ``us`` (microseconds since 1970-01-01) and
     ``sub`` (fraction digits beyond the sixth, trailing zeros removed, so that two
     instants with equal ``us`` still compare exactly as text).
+
+    Once the text matches the grammar, splitting on its separators yields day, month,
+    year, hour, minute, second and the optional fraction, so a single regular expression
+    match and a single split keep the generated code small.
     """
     d = F.col(date_text) if isinstance(date_text, str) else date_text
     t = F.col(time_text) if isinstance(time_text, str) else time_text
     text = F.concat(d, F.lit(" "), t)
-    ok = text.rlike(INSTANT_PATTERN)
-    day, month, year = (_group(text, i).try_cast("int") for i in (1, 2, 3))
-    hour, minute, second = (_group(text, i).try_cast("int") for i in (4, 5, 6))
-    fraction = _group(text, 7)
+    parts = F.split(F.when(text.rlike(INSTANT_PATTERN), text), "[.:, ]+")
+    day, month, year, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
+    fraction = F.coalesce(F.get(parts, 6), F.lit(""))
     micros_text = F.rpad(F.substring(fraction, 1, 6), 6, "0")
     sub = F.regexp_replace(F.substring(fraction, 7, 1 << 20), "0+$", "")
-    seconds_dec = F.concat(_group(text, 6), F.lit("."), micros_text).try_cast("decimal(8,6)")
+    seconds_dec = F.concat(F.get(parts, 5), F.lit("."), micros_text).try_cast("decimal(8,6)")
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds_dec)
-    valid = ok & (year >= 1) & (hour <= 23) & ts.isNotNull()
+    valid = (year >= 1) & (hour <= 23) & ts.isNotNull()
     day_number = F.unix_date(ts.cast("date")).cast("long")
     sec = day_number * 86400 + hour * 3600 + minute * 60 + second
     us = sec * MICROS_PER_UNIT + micros_text.try_cast("long")
