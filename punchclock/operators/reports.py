@@ -184,3 +184,70 @@ def month_over_month_hours_change(monthly_hours: DataFrame) -> DataFrame:
         previous.cast("decimal(38,6)").alias("previous_hours"),
         (hours - previous).cast("decimal(38,6)").alias("change"),
     )
+
+
+# ---------------------------------------------------------------- report requests
+
+# Largest number of absence requests expanded per pass (each pass attaches one bounded
+# array of requests to every employee row).
+ABSENCE_REQUESTS_PER_PASS = 10_000
+
+
+def requested_reports_batch(
+    accepted_employees: DataFrame, clean_shifts: DataFrame, calls: DataFrame
+) -> DataFrame:
+    """Rows of every logged report request: absence, hours or overtime for its month.
+
+    Hours and overtime requests join the all-months aggregates on (year, month); a month
+    outside 1..12 or without work matches nothing. Absence requests list every accepted
+    employee without a shift in the month: each employee row carries the set of months it
+    worked and the (bounded, chunked) array of absence requests, and keeps the requests
+    whose month is not in its set. No cross join and no per-group pairs are formed.
+    """
+    facts = monthly_facts(clean_shifts)
+    names = _names(accepted_employees)
+    per_month = facts.join(names, "emp")
+    valued = []
+    for report, value in (
+        ("hours", as_hours_decimal(micro_hours(F.col("seconds")))),
+        ("overtime", as_hours_decimal(F.col("ot_micro"))),
+    ):
+        req = calls.where(F.col("report") == report).select("call_id", "report", "year", "month")
+        valued.append(
+            req.join(per_month, ["year", "month"]).select(
+                "call_id", "report", F.col("emp").alias("ID"), F.col("full_name").alias("Osoba"), value.alias("value")
+            )
+        )
+
+    ym = F.col("year") * 100 + F.col("month")
+    worked = facts.groupBy("emp").agg(F.collect_set(ym).alias("_worked"))
+    roster = names.join(worked, "emp", "left").select(
+        "emp", "full_name", F.coalesce("_worked", F.array().cast("array<int>")).alias("_worked")
+    )
+    absence = calls.where(F.col("report") == "absence").select(
+        "call_id", F.when(F.col("month").between(1, 12), ym).alias("_ym")
+    )
+    n_absence = absence.count()
+    passes = max(1, -(-n_absence // ABSENCE_REQUESTS_PER_PASS))
+    if passes > 1:
+        absence = absence.withColumn("_pass", F.pmod(F.xxhash64("call_id"), F.lit(passes)))
+    for p in range(passes):
+        chunk = absence if passes == 1 else absence.where(F.col("_pass") == p)
+        requests = chunk.select(F.collect_list(F.struct("call_id", "_ym")).alias("r")).scalar()
+        keep = F.filter("_requests", lambda r: ~F.coalesce(F.array_contains(F.col("_worked"), r["_ym"]), F.lit(False)))
+        valued.append(
+            roster.withColumn("_requests", requests)
+            .select("emp", "full_name", "_worked", "_requests")
+            .select("emp", "full_name", F.explode(keep).alias("_r"))
+            .select(
+                F.col("_r.call_id").alias("call_id"),
+                F.lit("absence").alias("report"),
+                F.col("emp").alias("ID"),
+                F.col("full_name").alias("Osoba"),
+                F.lit(None).cast("decimal(38,6)").alias("value"),
+            )
+        )
+    out = valued[0]
+    for v in valued[1:]:
+        out = out.unionByName(v)
+    return out

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from punchclock.operators import validation
+from punchclock.session import checkpoint_dir
 from punchclock.sources import tables
 
 
@@ -33,6 +34,17 @@ class Timesheets:
     def clean_worktimes(self) -> DataFrame:
         return validation.validate_worktimes(self.staged_worktimes, self.accepted_employees)
 
+    @cached_property
+    def clean_worktimes_checkpointed(self) -> DataFrame:
+        """The accepted shifts written once to the reliable checkpoint folder.
+
+        Operators that read the accepted shifts in several branches (a per-bucket summary
+        joined back to the rows, say) use this, so validation runs once and later plans
+        start from a short lineage that survives the loss of executors.
+        """
+        checkpoint_dir(self.spark)
+        return self.clean_worktimes.checkpoint(eager=True)
+
     @cached_property
     def employee_lines(self) -> DataFrame:
         return tables.employee_lines(self.spark, self.folder)
