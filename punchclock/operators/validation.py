@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punchclock.functions.compute_once import with_computed
 from punchclock.functions.names import has_disallowed_char, is_empty_name
 from punchclock.functions.timestamps import parse_instant, starts_after, time_of_day
 from punchclock.operators.numbering import number_rows
@@ -118,9 +119,17 @@ def employee_rule_violations(staged: DataFrame, code: str) -> DataFrame:
 
 
 def parse_worktimes(staged: DataFrame) -> DataFrame:
-    """Add ``start`` and ``stop``: parsed instant structs (null when the text is invalid)."""
-    return staged.withColumn("start", parse_instant("start_date", "start_time")).withColumn(
-        "stop", parse_instant("stop_date", "stop_time")
+    """Add ``start`` and ``stop``: parsed instant structs (null when the text is invalid).
+
+    Each row's text is parsed once (see ``punchclock.functions.compute_once``), however many
+    rules read the result.
+    """
+    return with_computed(
+        staged,
+        {
+            "start": parse_instant("start_date", "start_time"),
+            "stop": parse_instant("stop_date", "stop_time"),
+        },
     )
 
 

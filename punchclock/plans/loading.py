@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchclock.functions.lines import clean_line
+from punchclock.functions.compute_once import with_computed
 from punchclock.functions.timestamps import parse_instant
 from punchclock.operators import loading
 from punchclock.plans.context import Timesheets
@@ -154,8 +154,8 @@ def late_arriving_shifts(spark: SparkSession, tables_dir: str, max_days: int = 2
     """Well-formed shift lines whose parsed start is more than ``max_days`` before arrival."""
     t = Timesheets(spark, tables_dir)
     ok = parse_data_lines(t.shift_lines, WORKTIME_FILE).where(F.col("reason").isNull())
-    start = parse_instant("start_date", "start_time")
-    late = ok.withColumn("_start", start).where(F.col("_start").isNotNull()).select(
+    parsed = with_computed(ok, {"_start": parse_instant("start_date", "start_time")})
+    late = parsed.where(F.col("_start").isNotNull()).select(
         "file_name",
         "line_no",
         "id",
@@ -200,7 +200,6 @@ def streaming_line_dedup_batch(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "clean_line",
     "malformed_file_lines",
     "duplicate_load_keys",
     "load_employee_files",

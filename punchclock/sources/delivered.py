@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punchclock.functions.compute_once import with_computed
 from punchclock.functions.lines import (
     MAX_FIELD_CHARS,
     clean_line,
@@ -69,7 +70,9 @@ def parse_data_lines(lines: DataFrame, layout: FileKind) -> DataFrame:
     characters). Ids are parsed with empty text meaning 0.
     """
     n = len(layout.fields)
-    data = lines.where(F.col("line_no") > 1).withColumn("_parts", split_fields(clean_line(F.col("line")), n))
+    data = with_computed(
+        lines.where(F.col("line_no") > 1), {"_parts": split_fields(clean_line(F.col("line")), n)}
+    )
     fields = {name: F.get(F.col("_parts"), i) for i, name in enumerate(layout.fields)}
     fields_ok = F.size("_parts") == n
     ids_ok = _all([id_is_well_formed(fields[f]) for f in layout.id_fields])
@@ -79,17 +82,12 @@ def parse_data_lines(lines: DataFrame, layout: FileKind) -> DataFrame:
         .when(~ids_ok, F.lit("id"))
         .when(~width_ok, F.lit("width"))
     )
-    out = data.select(
-        "file_name",
-        "line_no",
-        "received_at",
-        *[
-            (parse_id(c) if name in layout.id_fields else c).alias(name)
-            for name, c in fields.items()
-        ],
-        reason.alias("reason"),
-    )
-    return out
+    computed = {
+        name: (parse_id(c) if name in layout.id_fields else c) for name, c in fields.items()
+    }
+    computed["reason"] = reason
+    out = with_computed(data.select("file_name", "line_no", "received_at", "_parts"), computed)
+    return out.drop("_parts")
 
 
 def _all(conds: list[Column]) -> Column:
