@@ -29,8 +29,9 @@ def parse_instant(date_text: Column | str, time_text: Column | str) -> Column:
     instants with equal ``us`` still compare exactly as text).
 
     Once the text matches the grammar, splitting on its separators yields day, month,
-    year, hour, minute, second and the optional fraction, so a single regular expression
-    match and a single split keep the generated code small.
+    year, hour, minute, second and the optional fraction. The calendar check (day within
+    the month's length) and the instant are then plain integer arithmetic on the day
+    number, so no string-to-decimal conversion or exception-driven constructor runs per row.
     """
     d = F.col(date_text) if isinstance(date_text, str) else date_text
     t = F.col(time_text) if isinstance(time_text, str) else time_text
@@ -38,18 +39,23 @@ def parse_instant(date_text: Column | str, time_text: Column | str) -> Column:
     parts = F.split(F.when(text.rlike(INSTANT_PATTERN), text), "[.:, ]+")
     day, month, year, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
     fraction = F.coalesce(F.get(parts, 6), F.lit(""))
-    micros_text = F.rpad(F.substring(fraction, 1, 6), 6, "0")
-    sub = F.regexp_replace(F.substring(fraction, 7, 1 << 20), "0+$", "")
-    seconds_dec = F.concat(F.get(parts, 5), F.lit("."), micros_text).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds_dec)
-    valid = (year >= 1) & (hour <= 23) & ts.isNotNull()
-    day_number = F.unix_date(ts.cast("date")).cast("long")
+    month_ok = month.between(1, 12) & year.between(1, 9999)
+    first_of_month = F.make_date(F.when(month_ok, year), F.when(month_ok, month), F.lit(1))
+    valid = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month))) & (hour <= 23)
+    day_number = (F.unix_date(first_of_month) + day - 1).cast("long")
     sec = day_number * 86400 + hour * 3600 + minute * 60 + second
-    us = sec * MICROS_PER_UNIT + micros_text.try_cast("long")
+    us = sec * MICROS_PER_UNIT + F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")
+    sub = F.when(F.length(fraction) > 6, F.regexp_replace(F.substring(fraction, 7, 1 << 20), "0+$", "")).otherwise(
+        F.lit("")
+    )
+    ts = F.timestamp_add("MICROSECOND", us, F.lit(_EPOCH).cast("timestamp_ntz"))
     parsed = F.struct(ts.alias("ts"), sec.alias("sec"), us.alias("us"), sub.alias("sub"))
     return F.when(F.coalesce(valid, F.lit(False)), parsed)
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def time_of_day(ts: Column | str) -> Column:
     """Zero-padded ``HH:mm:ss`` of an instant, fraction dropped."""
     return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "HH:mm:ss")
