@@ -69,13 +69,17 @@ RULES = {r.code: r for r in EMPLOYEE_RULES + WORKTIME_RULES}
 
 
 def _violation_array(pairs: list[tuple[Rule, Column]]) -> Column:
-    return F.array_compact(
-        F.array(
-            *[
-                F.when(cond, F.struct(F.lit(r.code).alias("rule"), r.message().alias("message")))
-                for r, cond in pairs
-            ]
-        )
+    """Array of (rule, message) for the rules a row breaks, in rule order.
+
+    Built by concatenating one-element or empty arrays, which stays in generated code
+    (a lambda-based filter would be interpreted row by row).
+    """
+    empty = F.array().cast("array<struct<rule:string,message:string>>")
+    return F.concat(
+        *[
+            F.when(cond, F.array(F.struct(F.lit(r.code).alias("rule"), r.message().alias("message")))).otherwise(empty)
+            for r, cond in pairs
+        ]
     )
 
 
@@ -122,15 +126,11 @@ def parse_worktimes(staged: DataFrame) -> DataFrame:
     """Add ``start`` and ``stop``: parsed instant structs (null when the text is invalid).
 
     Each row's text is parsed once (see ``punchclock.functions.compute_once``), however many
-    rules read the result.
+    rules read the result; start and stop are parsed in separate projections so that each
+    stays small enough for whole-stage code generation.
     """
-    return with_computed(
-        staged,
-        {
-            "start": parse_instant("start_date", "start_time"),
-            "stop": parse_instant("stop_date", "stop_time"),
-        },
-    )
+    with_start = with_computed(staged, {"start": parse_instant("start_date", "start_time")})
+    return with_computed(with_start, {"stop": parse_instant("stop_date", "stop_time")})
 
 
 def worktime_row_conditions(parsed: DataFrame) -> dict[str, Column]:
@@ -161,17 +161,26 @@ def _with_employee_check(parsed: DataFrame, accepted_employees: DataFrame) -> Da
 
 
 def annotate_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
-    """Staged shifts with parsed instants and ``violations`` (V4-V9, in rule order)."""
+    """Staged shifts with parsed instants, ``violations`` (V4-V9, in rule order) and
+    ``accepted`` (no rule broken)."""
     checked = _with_employee_check(parse_worktimes(staged), accepted_employees)
     conds = worktime_row_conditions(checked)
     row_rules = [(r, conds[r.code]) for r in WORKTIME_RULES[:5]]
     row_ok = ~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"])
     v9 = row_ok & ~F.col("_known")
-    return checked.withColumn(
-        "violations", _violation_array(row_rules + [(RULES["V9"], v9)])
+    return checked.withColumn("violations", _violation_array(row_rules + [(RULES["V9"], v9)])).withColumn(
+        "accepted", row_ok & F.col("_known")
     )
 
 
+def accepted_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
+    """Parsed staged shifts that break no rule (boolean checks only, no messages built)."""
+    checked = _with_employee_check(parse_worktimes(staged), accepted_employees)
+    conds = worktime_row_conditions(checked)
+    ok = ~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"]) & F.col("_known")
+    return checked.where(ok)
+
+
 def typed_worktimes(annotated: DataFrame) -> DataFrame:
     """Project parsed shifts to the clean shift table's typed columns."""
     return annotated.select(
@@ -188,8 +197,7 @@ def typed_worktimes(annotated: DataFrame) -> DataFrame:
 
 def validate_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
     """Accepted shifts (no rule broken), typed as published to the clean shift table."""
-    annotated = annotate_worktimes(staged, accepted_employees)
-    return typed_worktimes(annotated.where(F.size("violations") == 0))
+    return typed_worktimes(accepted_worktimes(staged, accepted_employees))
 
 
 def worktime_rule_violations(

@@ -36,7 +36,7 @@ def validate_and_publish(
     emp = validation.annotate_employees(staged_employees).checkpoint(eager=True)
     accepted_emp = emp.where(F.size("violations") == 0).select("employee_id", "full_name")
     wt = validation.annotate_worktimes(staged_worktimes, accepted_emp).drop("_emp", "_known").checkpoint(eager=True)
-    clean_shifts = validation.typed_worktimes(wt.where(F.size("violations") == 0))
+    clean_shifts = validation.typed_worktimes(wt.where(F.col("accepted")))
     log = validation.validation_errors(emp, wt)
     judged = emp.select(
         F.lit("employee").alias("entity"), F.col("employee_id").alias("record_id"), F.size("violations").alias("violations")

@@ -23,12 +23,25 @@ def read_parquet(spark: SparkSession, folder: str, name: str, schema: StructType
     return reader.parquet(path)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread an input over all cores when its scan yields fewer splits than cores.
+
+    Parsing staged text is CPU-bound; a small file with few row groups would otherwise be
+    parsed by that few tasks. Inputs with at least as many splits as the cluster has
+    cores (any large table) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def staged_employees(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, folder, "temp_employees", schemas.STAGED_EMPLOYEES)
 
 
 def staged_worktimes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, folder, "temp_worktimes", schemas.STAGED_WORKTIMES)
+    return spread_small_scan(read_parquet(spark, folder, "temp_worktimes", schemas.STAGED_WORKTIMES))
 
 
 def employee_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +49,7 @@ def employee_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shift_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, folder, "shift_lines", schemas.DELIVERED_LINES)
+    return spread_small_scan(read_parquet(spark, folder, "shift_lines", schemas.DELIVERED_LINES))
 
 
 def report_calls(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,7 +192,7 @@ def process_batch(
     staged = rows.join(arrivals, "file_name").checkpoint(eager=True)
 
     judged = validation.annotate_worktimes(staged, accepted_employees).checkpoint(eager=True)
-    accepted = judged.where(F.size("violations") == 0).select(
+    accepted = judged.where(F.col("accepted")).select(
         "id",
         "employee_id",
         F.col("start.ts").alias("start_ts"),
