@@ -251,3 +251,25 @@ def requested_reports_batch(
     for v in valued[1:]:
         out = out.unionByName(v)
     return out
+
+
+def weekly_hours_over_limit(accepted_employees: DataFrame, clean_shifts: DataFrame, limit_hours: int = 48) -> DataFrame:
+    """Accepted employees whose hours in an ISO week (of the shift's start date) exceed the
+    limit; a shift belongs wholly to the week it starts in."""
+    facts = shift_seconds(clean_shifts).select(
+        "emp",
+        F.extract(F.lit("YEAROFWEEK"), F.col("start_date")).cast("int").alias("iso_year"),
+        F.weekofyear("start_date").alias("iso_week"),
+        "seconds",
+    )
+    weekly = facts.groupBy("emp", "iso_year", "iso_week").agg(
+        F.count(F.lit(1)).alias("shifts"), F.sum("seconds").alias("seconds")
+    ).where(F.col("seconds") > limit_hours * 3600)
+    return weekly.join(_names(accepted_employees), "emp").select(
+        F.col("emp").alias("employee_id"),
+        "full_name",
+        "iso_year",
+        "iso_week",
+        "shifts",
+        as_hours_decimal(micro_hours(F.col("seconds"))).alias("hours"),
+    )

@@ -116,3 +116,14 @@ def shift_pattern_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from punchclock.operators import models
 
     return models.shift_pattern_clusters(_t(spark, tables_dir).clean_worktimes_checkpointed)
+
+
+def rest_period_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shifts that start less than 11 hours after the same employee's previous shift ended."""
+    return intervals.rest_period_violations(_t(spark, tables_dir).clean_worktimes_checkpointed)
+
+
+def weekly_hours_over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted employees working more than 48 hours in an ISO week."""
+    t = _t(spark, tables_dir)
+    return reports.weekly_hours_over_limit(t.accepted_employees, t.clean_worktimes)

@@ -102,3 +102,30 @@ def test_month_split(shifts):
            FROM pieces WHERE sec > 0 GROUP BY ALL"""
     ).fetchall()
     assert_same_rows(intervals.hours_split_at_month_boundaries(clean).collect(), want)
+
+
+def test_rest_period_violations(shifts):
+    clean, con = shifts
+    want = con.sql(
+        """SELECT * FROM (SELECT id, employee_id, lag(id) OVER w AS previous_id, a - lag(b) OVER w AS gap
+           FROM s WINDOW w AS (PARTITION BY emp ORDER BY start_ts, stop_ts, id)) WHERE gap < 39600"""
+    ).fetchall()
+    assert_same_rows(intervals.rest_period_violations(clean).collect(), want)
+
+
+def test_weekly_hours_over_limit(spark, shifts):
+    from punchclock.operators import reports
+
+    clean, con = shifts
+    got = reports.weekly_hours_over_limit(
+        clean.sparkSession.createDataFrame(
+            [(r[0], "x") for r in con.sql("SELECT DISTINCT emp FROM s").fetchall()], "employee_id long, full_name string"
+        ),
+        clean,
+    ).select("employee_id", "iso_year", "iso_week", "shifts", "hours")
+    want = con.sql(
+        """SELECT emp, isoyear(start_ts)::INT, week(start_ts)::INT, count(*), 
+                  (CAST((sum(b - a) * 1000000) // 3600 AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)))::DECIMAL(38,6)
+           FROM s GROUP BY ALL HAVING sum(b - a) > 48 * 3600"""
+    ).fetchall()
+    assert_same_rows(got.collect(), want)
