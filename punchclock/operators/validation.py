@@ -212,11 +212,16 @@ def worktime_rule_violations(
         annotated = annotate_worktimes(staged, accepted_employees)
         hit = F.exists("violations", lambda v: v["rule"] == "V9")
         return annotated.where(hit).select("id", "employee_id", rule.message().alias("message"))
-    parsed = parse_worktimes(staged).withColumn(
-        "_emp", F.coalesce(F.col("employee_id"), F.lit(0).cast("long"))
-    )
-    cond = worktime_row_conditions(parsed)[code]
-    return parsed.where(cond).select("id", "employee_id", rule.message().alias("message"))
+    # V4 and V5 read the ids only; parsing (which no later step could prune) is skipped.
+    base = staged if code in ("V4", "V5") else parse_worktimes(staged)
+    base = base.withColumn("_emp", F.coalesce(F.col("employee_id"), F.lit(0).cast("long")))
+    cond = {
+        "V4": F.col("id") < 0,
+        "V5": F.coalesce(F.col("employee_id") < 0, F.lit(False)),
+    }.get(code)
+    if cond is None:
+        cond = worktime_row_conditions(base)[code]
+    return base.where(cond).select("id", "employee_id", rule.message().alias("message"))
 
 
 # ---------------------------------------------------------------- violation log
