@@ -134,3 +134,19 @@ def staged_rows(lines: DataFrame, layout: FileKind, existing_ids: DataFrame | No
     loaded = files.where("loaded").select("file_name")
     rows = parsed.join(loaded, "file_name", "left_semi").select(*layout.fields, "file_name")
     return rows, files
+
+
+def stage(rows: DataFrame, staging_path: str, key: str, existing: DataFrame | None = None) -> None:
+    """Append rows to a staging folder after the primary-key check.
+
+    The key must be non-null and unique within ``rows`` and must not occur in the rows
+    already staged (``existing``, when given); otherwise nothing is written and the load
+    fails, as a bulk insert into a keyed table would.
+    """
+    from punchclock.operators.constraints import assert_no_rows, duplicate_keys
+
+    assert_no_rows(duplicate_keys(rows, key), f"repeated or null {key} in the rows to stage")
+    if existing is not None:
+        clash = rows.select(key).join(existing.select(key), key, "left_semi")
+        assert_no_rows(clash, f"{key} already staged")
+    rows.write.mode("append").parquet(staging_path)

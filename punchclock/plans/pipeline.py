@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchclock import schemas
-from punchclock.operators import loading, validation
+from punchclock.operators import constraints, loading, validation
 from punchclock.plans.context import Timesheets
 from punchclock.session import checkpoint_dir, output_root
 from punchclock.sources import tables
-from punchclock.sources.delivered import EMPLOYEE_FILE, WORKTIME_FILE
+from punchclock.sources.delivered import EMPLOYEE_FILE, WORKTIME_FILE, read_delivered_files
 
 
 def start_month(start_date: str = "start_date") -> F.Column:
@@ -33,10 +33,17 @@ def validate_and_publish(
     """
     spark = staged_employees.sparkSession
     checkpoint_dir(spark)
+    # Staging keys are primary keys (C1); a violation stops the run before any write.
+    constraints.assert_no_rows(constraints.duplicate_keys(staged_employees, "employee_id"), "employee staging key")
+    constraints.assert_no_rows(constraints.duplicate_keys(staged_worktimes, "id"), "shift staging key")
     emp = validation.annotate_employees(staged_employees).checkpoint(eager=True)
     accepted_emp = emp.where(F.size("violations") == 0).select("employee_id", "full_name")
     wt = validation.annotate_worktimes(staged_worktimes, accepted_emp).drop("_emp", "_known").checkpoint(eager=True)
     clean_shifts = validation.typed_worktimes(wt.where(F.col("accepted")))
+    # Every clean shift refers to a clean employee (C2); null ids are exempt.
+    constraints.assert_no_rows(
+        constraints.foreign_key_violations(clean_shifts, accepted_emp, "employee_id"), "clean shift employee"
+    )
     log = validation.validation_errors(emp, wt)
     judged = emp.select(
         F.lit("employee").alias("entity"), F.col("employee_id").alias("record_id"), F.size("violations").alias("violations")
@@ -72,14 +79,29 @@ def publish_clean_shifts_by_month(spark: SparkSession, tables_dir: str, dest: st
     return published.select(*[f.name for f in schemas.CLEAN_WORKTIMES.fields], "start_month")
 
 
-def timesheet_etl_run(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Files to staging to clean tables: load both file sets into empty staging, validate,
-    publish. A failing step raises before any later table is written."""
-    t = Timesheets(spark, tables_dir)
-    root = dest or f"{output_root(spark)}/etl"
-    emp_rows, _ = loading.staged_rows(t.employee_lines, EMPLOYEE_FILE)
-    wt_rows, _ = loading.staged_rows(t.shift_lines, WORKTIME_FILE)
+def run_pipeline_on_lines(employee_lines: DataFrame, shift_lines: DataFrame, root: str) -> DataFrame:
+    """Delivered lines to staging to clean tables; returns the published clean shifts.
+
+    Both staging tables start empty and are replaced, as are the clean tables and the
+    violation log, so a rerun leaves the same five tables. A failing step raises before
+    any later table is written.
+    """
+    emp_rows, _ = loading.staged_rows(employee_lines, EMPLOYEE_FILE)
+    wt_rows, _ = loading.staged_rows(shift_lines, WORKTIME_FILE)
     staged_emp = tables.replace_table(emp_rows.drop("file_name"), f"{root}/temp_employees")
     staged_wt = tables.replace_table(wt_rows.drop("file_name"), f"{root}/temp_worktimes")
     _, published = validate_and_publish(staged_emp, staged_wt, root)
     return published["worktimes"].select(*[f.name for f in schemas.CLEAN_WORKTIMES.fields])
+
+
+def timesheet_etl_run(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """End-to-end run over the delivered-lines tables of a folder."""
+    t = Timesheets(spark, tables_dir)
+    return run_pipeline_on_lines(t.employee_lines, t.shift_lines, dest or f"{output_root(spark)}/etl")
+
+
+def run_pipeline(spark: SparkSession, employees_path: str, worktimes_path: str, dest: str) -> DataFrame:
+    """End-to-end run over folders of delivered CSV files (read whole, line by line)."""
+    return run_pipeline_on_lines(
+        read_delivered_files(spark, employees_path), read_delivered_files(spark, worktimes_path), dest
+    )

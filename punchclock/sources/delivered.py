@@ -105,3 +105,15 @@ def file_order(received_at: str = "received_at", file_name: str = "file_name") -
 def line_order() -> Column:
     """Order of lines across files: arrival of their file, then line number."""
     return F.struct(F.col("received_at").alias("r"), F.col("file_name").alias("f"), F.col("line_no").alias("n"))
+
+
+def read_employee_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Delivered employee files as typed data lines: employee_id BIGINT, full_name, with
+    file_name, line_no, received_at and the malformed-line ``reason`` (null when clean)."""
+    return parse_data_lines(read_delivered_files(spark, path, glob), EMPLOYEE_FILE)
+
+
+def read_worktime_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Delivered shift files as typed data lines: id and employee_id BIGINT, the four date
+    and time texts as written, with file_name, line_no, received_at and ``reason``."""
+    return parse_data_lines(read_delivered_files(spark, path, glob), WORKTIME_FILE)
