@@ -153,3 +153,218 @@ MONTHLY_ABSENCE_COUNTS_SQL = JUDGED_ROWS_SQL + """
 SELECT year(start_date)::INT AS year, month(start_date)::INT AS month, count(DISTINCT emp) AS present,
        (SELECT count(*) FROM accepted_employees) - count(DISTINCT emp) AS absent
 FROM accepted_worktimes GROUP BY ALL"""
+
+
+# ---------------------------------------------------------------- joins, constraints, logs
+
+SHIFTS_WITH_ACCEPTED_EMPLOYEE_SQL = JUDGED_ROWS_SQL + """
+SELECT id, employee_id FROM temp_worktimes WHERE employee_id IN (SELECT employee_id FROM accepted_employees)"""
+
+ORPHAN_SHIFTS_SQL = JUDGED_ROWS_SQL + """
+SELECT id, employee_id,
+       CASE WHEN employee_id IN (SELECT employee_id FROM temp_employees) THEN 'rejected' ELSE 'missing' END AS reason
+FROM temp_worktimes
+WHERE employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM accepted_employees)"""
+
+NULL_STAGED_FIELDS_SQL = """
+SELECT 'employee' AS entity, employee_id AS record_id,
+       list_filter([CASE WHEN employee_id IS NULL THEN 'employee_id' END,
+                    CASE WHEN full_name IS NULL THEN 'full_name' END], lambda x: x IS NOT NULL) AS null_columns
+FROM temp_employees WHERE employee_id IS NULL OR full_name IS NULL
+UNION ALL
+SELECT 'worktime', id,
+       list_filter([CASE WHEN id IS NULL THEN 'id' END, CASE WHEN employee_id IS NULL THEN 'employee_id' END,
+                    CASE WHEN start_date IS NULL THEN 'start_date' END, CASE WHEN start_time IS NULL THEN 'start_time' END,
+                    CASE WHEN stop_date IS NULL THEN 'stop_date' END, CASE WHEN stop_time IS NULL THEN 'stop_time' END],
+                   lambda x: x IS NOT NULL)
+FROM temp_worktimes
+WHERE id IS NULL OR employee_id IS NULL OR start_date IS NULL OR start_time IS NULL OR stop_date IS NULL OR stop_time IS NULL"""
+
+
+def shifts_starting_in_month_sql(month: int = 1, year: int = 2023) -> str:
+    return JUDGED_ROWS_SQL + f"""
+SELECT id, employee_id, start_date, start_time, stop_date, stop_time FROM wt_judged
+WHERE s_sec IS NOT NULL AND year(start_ts) = {year} AND month(start_ts) = {month}"""
+
+
+_VIOLATIONS = """
+violations AS (
+  SELECT 'employee' AS entity, employee_id AS record_id, r.rule
+  FROM emp_judged, (VALUES ('V1'), ('V2'), ('V3')) r(rule)
+  WHERE (r.rule = 'V1' AND v1) OR (r.rule = 'V2' AND v2) OR (r.rule = 'V3' AND v3)
+  UNION ALL
+  SELECT 'worktime', id, r.rule
+  FROM wt_judged, (VALUES ('V4'), ('V5'), ('V6'), ('V7'), ('V8'), ('V9')) r(rule)
+  WHERE (r.rule = 'V4' AND v4) OR (r.rule = 'V5' AND v5) OR (r.rule = 'V6' AND v6)
+     OR (r.rule = 'V7' AND v7) OR (r.rule = 'V8' AND v8) OR (r.rule = 'V9' AND v9))
+"""
+
+ERROR_COUNTS_BY_RULE_SQL = JUDGED_ROWS_SQL + "," + _VIOLATIONS + """
+SELECT rule, entity, count(*) AS violations, count(DISTINCT record_id) AS records FROM violations GROUP BY ALL"""
+
+STAGING_RECONCILIATION_SQL = JUDGED_ROWS_SQL + "," + _VIOLATIONS + """,
+judged AS (
+  SELECT 'employee' AS entity, (v1 OR v2 OR v3) AS rejected FROM emp_judged
+  UNION ALL SELECT 'worktime', (v4 OR v5 OR v6 OR v7 OR v8 OR v9) FROM wt_judged)
+SELECT j.entity, count(*) AS staged, count(*) FILTER (WHERE NOT rejected) AS accepted,
+       count(*) FILTER (WHERE rejected) AS rejected,
+       (SELECT count(*) FROM violations v WHERE v.entity = j.entity) AS violations, 0::BIGINT AS rejected_without_violation
+FROM judged j GROUP BY j.entity"""
+
+MISSING_EMPLOYEE_IDS_SQL = JUDGED_ROWS_SQL + """
+SELECT coalesce(employee_id, 0) AS employee_id, count(*) AS shifts,
+       CASE WHEN coalesce(employee_id, 0) IN (SELECT employee_id FROM temp_employees) THEN 'rejected' ELSE 'missing' END AS status
+FROM wt_judged WHERE v9 GROUP BY ALL"""
+
+REJECTED_SHIFTS_BY_EMPLOYEE_SQL = JUDGED_ROWS_SQL + "," + _VIOLATIONS + """
+SELECT w.employee_id, count(DISTINCT w.id) AS rejected, list_sort(list_distinct(list(v.rule))) AS rules
+FROM violations v JOIN wt_judged w ON v.entity = 'worktime' AND v.record_id = w.id
+GROUP BY w.employee_id"""
+
+# ---------------------------------------------------------------- profiles and windows
+
+DAILY_HEADCOUNT_SQL = JUDGED_ROWS_SQL + """
+SELECT CAST(start_ts AS DATE) AS day, count(DISTINCT emp) AS employees, count(*) AS shifts, sum(seconds) AS total_seconds
+FROM accepted_worktimes GROUP BY ALL"""
+
+HOURS_BY_WEEKDAY_AND_HOUR_SQL = JUDGED_ROWS_SQL + """
+SELECT isodow(start_ts)::INT AS weekday, hour(start_ts)::INT AS hour, count(*) AS shifts, sum(seconds) AS total_seconds
+FROM accepted_worktimes GROUP BY ALL"""
+
+EMPLOYEE_ACTIVITY_SUMMARY_SQL = JUDGED_ROWS_SQL + """
+SELECT e.employee_id, e.full_name, count(w.id) AS shifts, coalesce(sum(w.seconds), 0)::BIGINT AS total_seconds,
+       count(w.id) FILTER (WHERE w.seconds > 28800) AS overtime_shifts, min(w.start_ts) AS first_start,
+       max(w.stop_ts) AS last_stop
+FROM accepted_employees e LEFT JOIN accepted_worktimes w ON w.emp = e.employee_id GROUP BY ALL"""
+
+REPEATED_SHIFT_ENTRIES_SQL = JUDGED_ROWS_SQL + """
+SELECT employee_id, start_ts, stop_ts, count(*) AS entries, list_sort(list(id)) AS ids
+FROM accepted_worktimes GROUP BY ALL HAVING count(*) > 1"""
+
+SHIFT_LENGTH_OUTLIERS_SQL = JUDGED_ROWS_SQL + """,
+stats AS (SELECT emp, count(*) AS n, avg(seconds) AS mean, stddev_pop(seconds) AS sd FROM accepted_worktimes GROUP BY emp)
+SELECT w.id, w.employee_id, w.seconds, (w.seconds - s.mean) / s.sd AS z
+FROM accepted_worktimes w JOIN stats s USING (emp)
+WHERE s.n >= 5 AND s.sd > 0 AND abs(w.seconds - s.mean) > 3 * s.sd"""
+
+GAPS_BETWEEN_SHIFTS_SQL = JUDGED_ROWS_SQL + """
+SELECT id, employee_id, lag(id) OVER w AS previous_id,
+       epoch(date_trunc('second', start_ts))::BIGINT - lag(epoch(date_trunc('second', stop_ts))::BIGINT) OVER w AS gap_seconds
+FROM accepted_worktimes WINDOW w AS (PARTITION BY emp ORDER BY start_ts, stop_ts, id)"""
+
+OVERLAPPING_SHIFTS_SQL = JUDGED_ROWS_SQL + """
+SELECT a.id, a.employee_id, count(*) AS overlaps FROM accepted_worktimes a JOIN accepted_worktimes b
+ON a.emp = b.emp AND a.id <> b.id AND a.start_ts < b.stop_ts AND b.start_ts < a.stop_ts GROUP BY ALL"""
+
+CONSECUTIVE_WORK_DAYS_SQL = JUDGED_ROWS_SQL + """,
+days AS (SELECT DISTINCT emp, CAST(start_ts AS DATE) AS day FROM accepted_worktimes),
+islands AS (SELECT emp, day, day - CAST(row_number() OVER (PARTITION BY emp ORDER BY day) AS INT) AS grp FROM days)
+SELECT emp AS employee_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days FROM islands GROUP BY emp, grp"""
+
+HOURS_RANK_PER_MONTH_SQL = MONTHLY_HOURS_ALL_MONTHS_SQL.replace(
+    "\nSELECT year(w.start_date)", "\n, monthly AS (SELECT year(w.start_date)", 1
+) + """)
+SELECT year, month, employee_id, hours, rank() OVER (PARTITION BY year, month ORDER BY hours DESC)::INT AS rank FROM monthly"""
+
+TOP_OVERTIME_PER_MONTH_SQL = MONTHLY_OVERTIME_ALL_MONTHS_SQL.replace(
+    "\nSELECT year(w.start_date)", "\n, monthly AS (SELECT year(w.start_date)", 1
+) + """)
+SELECT * FROM (
+  SELECT year, month, row_number() OVER (PARTITION BY year, month ORDER BY overtime DESC, employee_id)::INT AS position,
+         employee_id, full_name, overtime FROM monthly WHERE overtime > 0) WHERE position <= 10"""
+
+CUMULATIVE_HOURS_YEAR_TO_DATE_SQL = MONTHLY_HOURS_ALL_MONTHS_SQL.replace(
+    "\nSELECT year(w.start_date)", "\n, monthly AS (SELECT year(w.start_date)", 1
+) + """)
+SELECT employee_id, year, month, hours,
+       sum(hours) OVER (PARTITION BY employee_id, year ORDER BY month)::DECIMAL(38,6) AS ytd_hours FROM monthly"""
+
+INVALID_NAME_CHARACTERS_SQL = """
+WITH chars AS (
+  SELECT DISTINCT employee_id, unnest(regexp_extract_all(coalesce(full_name, ''), '([^\\p{L}\\t-\\r\\x{85}\\p{Z}])', 1)) AS c
+  FROM temp_employees)
+SELECT unicode(c)::INT AS code_point, c AS character, count(*) AS names FROM chars GROUP BY ALL"""
+
+SIMILAR_EMPLOYEE_NAMES_SQL = """
+WITH n AS (
+  SELECT employee_id, trim(regexp_replace(lower(full_name), '[\\t-\\r\\x{85}\\p{Z}]+', ' ', 'g'), ' ') AS name
+  FROM temp_employees WHERE full_name IS NOT NULL)
+SELECT name, list_sort(list(employee_id)) AS ids, count(*) AS count FROM n WHERE name <> '' GROUP BY name HAVING count(*) > 1"""
+
+# ---------------------------------------------------------------- delivered lines
+
+_LINES = """
+WITH lines AS (
+  SELECT '{kind}' AS kind, file_name, line_no, received_at,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\\r$', '') AS t
+  FROM {table} WHERE line_no > 1),
+parts AS (SELECT *, string_split(t, ';') AS p FROM lines),
+fields AS (
+  SELECT kind, file_name, line_no, received_at, len(p) AS n,
+         {fields}
+  FROM parts),
+judged AS (
+  SELECT *, CASE WHEN n < {n} THEN 'fields'
+                 WHEN NOT ({ids_ok}) THEN 'id'
+                 WHEN {too_wide} THEN 'width' END AS reason
+  FROM fields)
+"""
+
+
+def _id_ok(c: str) -> str:
+    return f"({c} = '' OR (regexp_full_match({c}, '-?[0-9]+') AND try_cast({c} AS INTEGER) IS NOT NULL))"
+
+
+def _lines_sql(kind: str) -> str:
+    if kind == "employee":
+        names = ["employee_id", "full_name"]
+        fields = "p[1] AS f_employee_id, array_to_string(list_slice(p, 2, len(p)), ';') AS f_full_name"
+        ids = ["f_employee_id"]
+        table = "employee_lines"
+    else:
+        names = ["id", "employee_id", "start_date", "start_time", "stop_date", "stop_time"]
+        fields = ", ".join(
+            [f"p[{i + 1}] AS f_{c}" for i, c in enumerate(names[:-1])]
+            + ["array_to_string(list_slice(p, 6, len(p)), ';') AS f_stop_time"]
+        )
+        ids = ["f_id", "f_employee_id"]
+        table = "shift_lines"
+    too_wide = " OR ".join(f"coalesce(length(f_{c}) > 255, false)" for c in names)
+    return _LINES.format(
+        kind=kind, table=table, fields=fields, n=len(names),
+        ids_ok=" AND ".join(_id_ok(c) for c in ids), too_wide=too_wide,
+    )
+
+
+def _key(kind: str) -> str:
+    c = "f_employee_id" if kind == "employee" else "f_id"
+    return f"CASE WHEN {c} = '' THEN 0 ELSE CAST({c} AS BIGINT) END"
+
+
+MALFORMED_FILE_LINES_SQL = (
+    "SELECT * FROM ("
+    + _lines_sql("employee")
+    + "SELECT kind, file_name, line_no, reason FROM judged WHERE reason IS NOT NULL) UNION ALL SELECT * FROM ("
+    + _lines_sql("worktime")
+    + "SELECT kind, file_name, line_no, reason FROM judged WHERE reason IS NOT NULL)"
+)
+
+DUPLICATE_LOAD_KEYS_SQL = " UNION ALL ".join(
+    "SELECT * FROM ("
+    + _lines_sql(kind)
+    + f"""SELECT kind, {_key(kind)} AS id, count(*) AS occurrences, count(DISTINCT file_name) AS files
+          FROM judged WHERE reason IS NULL GROUP BY ALL HAVING count(*) > 1)"""
+    for kind in ("employee", "worktime")
+)
+
+EMPLOYEE_MASTER_UPSERT_SQL = _lines_sql("employee") + f"""
+SELECT {_key('employee')} AS employee_id,
+       arg_max(f_full_name, (received_at, file_name, line_no)) AS full_name,
+       arg_max(file_name, (received_at, file_name, line_no)) AS file_name,
+       arg_max(line_no, (received_at, file_name, line_no)) AS line_no, count(*) AS versions
+FROM judged WHERE reason IS NULL GROUP BY 1"""
+
+STREAMING_LINE_DEDUP_SQL = _lines_sql("worktime") + f"""
+SELECT {_key('worktime')} AS id, arg_min(file_name, (received_at, file_name, line_no)) AS file_name,
+       arg_min(line_no, (received_at, file_name, line_no)) AS line_no, count(*) AS copies
+FROM judged WHERE reason IS NULL GROUP BY 1"""
