@@ -368,3 +368,74 @@ STREAMING_LINE_DEDUP_SQL = _lines_sql("worktime") + f"""
 SELECT {_key('worktime')} AS id, arg_min(file_name, (received_at, file_name, line_no)) AS file_name,
        arg_min(line_no, (received_at, file_name, line_no)) AS line_no, count(*) AS copies
 FROM judged WHERE reason IS NULL GROUP BY 1"""
+
+
+# ---------------------------------------------------------------- pipeline and all-months
+
+VALIDATE_STAGED_DATA_SQL = JUDGED_ROWS_SQL + """
+SELECT 'employee' AS entity, employee_id AS record_id, (v1::INT + v2::INT + v3::INT) AS violations,
+       NOT (v1 OR v2 OR v3) AS accepted FROM emp_judged
+UNION ALL
+SELECT 'worktime', id, (v4::INT + v5::INT + v6::INT + v7::INT + v8::INT + v9::INT),
+       NOT (v4 OR v5 OR v6 OR v7 OR v8 OR v9) FROM wt_judged"""
+
+PUBLISH_CLEAN_SHIFTS_BY_MONTH_SQL = JUDGED_ROWS_SQL + """
+SELECT id, employee_id, start_date, start_time, stop_date, stop_time, start_ts, stop_ts,
+       strftime(start_date, '%Y-%m') AS start_month
+FROM accepted_worktimes"""
+
+_MONTHLY_FACTS = """,
+facts AS (
+  SELECT emp, year(start_date)::INT AS y, month(start_date)::INT AS m, sum(seconds) AS s,
+         sum(CASE WHEN seconds > 28800 THEN (seconds * 1000000) // 3600 - 8000000 ELSE 0 END) AS ot
+  FROM accepted_worktimes GROUP BY ALL)
+"""
+
+REQUESTED_REPORTS_BATCH_SQL = JUDGED_ROWS_SQL + _MONTHLY_FACTS + f"""
+SELECT c.call_id, c.report, e.employee_id AS ID, e.full_name AS Osoba,
+       CASE WHEN c.report = 'hours' THEN {_DEC.format('(f.s * 1000000) // 3600')} ELSE {_DEC.format('f.ot')} END AS value
+FROM report_calls c JOIN facts f ON f.y = c.year AND f.m = c.month
+JOIN accepted_employees e ON e.employee_id = f.emp
+WHERE c.report IN ('hours', 'overtime')
+UNION ALL
+SELECT c.call_id, c.report, e.employee_id, e.full_name, NULL
+FROM report_calls c, accepted_employees e
+WHERE c.report = 'absence'
+  AND NOT EXISTS (SELECT 1 FROM facts f WHERE f.emp = e.employee_id AND f.y = c.year AND f.m = c.month)"""
+
+MONTH_OVER_MONTH_HOURS_CHANGE_SQL = JUDGED_ROWS_SQL + _MONTHLY_FACTS + f""",
+h AS (SELECT emp, y * 12 + m - 1 AS k, {_DEC.format('(s * 1000000) // 3600')} AS hours FROM facts),
+keys AS (SELECT emp, k FROM h UNION SELECT emp, k + 1 FROM h)
+SELECT keys.emp AS employee_id, (keys.k // 12)::INT AS year, (keys.k % 12 + 1)::INT AS month,
+       coalesce(c.hours, 0)::DECIMAL(38,6) AS hours, coalesce(p.hours, 0)::DECIMAL(38,6) AS previous_hours,
+       (coalesce(c.hours, 0) - coalesce(p.hours, 0))::DECIMAL(38,6) AS change
+FROM keys LEFT JOIN h c ON c.emp = keys.emp AND c.k = keys.k
+          LEFT JOIN h p ON p.emp = keys.emp AND p.k = keys.k - 1"""
+
+HOURS_SPLIT_AT_MONTH_BOUNDARIES_SQL = JUDGED_ROWS_SQL + f""",
+secs AS (SELECT emp, epoch(date_trunc('second', start_ts))::BIGINT AS a, epoch(date_trunc('second', stop_ts))::BIGINT AS b,
+                start_ts, stop_ts FROM accepted_worktimes),
+months AS (SELECT emp, a, b, unnest(generate_series(date_trunc('month', start_ts), date_trunc('month', stop_ts),
+                                                    INTERVAL 1 MONTH)) AS mo FROM secs WHERE b > a),
+pieces AS (SELECT emp, year(mo)::INT AS year, month(mo)::INT AS month,
+                  least(b, epoch(mo + INTERVAL 1 MONTH)::BIGINT) - greatest(a, epoch(mo)::BIGINT) AS sec FROM months)
+SELECT emp AS employee_id, year, month, sum(sec)::BIGINT AS seconds,
+       {_DEC.format('(sum(sec)::BIGINT * 1000000) // 3600')} AS hours
+FROM pieces WHERE sec > 0 GROUP BY ALL"""
+
+LATE_ARRIVING_SHIFTS_SQL = _lines_sql("worktime").replace("\nWITH lines AS", "\nWITH lines AS", 1) + f""",
+start_parts AS (
+  SELECT *, f_start_date || ' ' || f_start_time AS s_txt FROM judged WHERE reason IS NULL),
+sp AS (
+  SELECT *, regexp_extract(s_txt, {_INSTANT}, {_FIELDS}) AS sp, coalesce(regexp_full_match(s_txt, {_INSTANT}), false) AS s_ok
+  FROM start_parts),
+sd AS (SELECT *, {_side('s')} FROM sp),
+parsed AS (
+  SELECT file_name, line_no, {_key('worktime')} AS id, received_at,
+         make_timestamp((date_diff('day', DATE '1970-01-01', s_day)::BIGINT * 86400 + TRY_CAST(sp.h AS INT) * 3600
+                         + TRY_CAST(sp.mi AS INT) * 60 + TRY_CAST(sp.se AS INT)) * 1000000
+                        + TRY_CAST(rpad(substr(sp.fr, 1, 6), 6, '0') AS BIGINT)) AS start_ts
+  FROM sd WHERE s_day IS NOT NULL)
+SELECT file_name, line_no, id, start_ts, received_at,
+       date_diff('day', CAST(start_ts AS DATE), CAST(received_at AS DATE))::INT AS days_late
+FROM parsed WHERE date_diff('day', CAST(start_ts AS DATE), CAST(received_at AS DATE)) > 28"""

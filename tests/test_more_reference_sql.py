@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from punchclock.plans import analytics, loading, reports, rules
+from punchclock.plans import analytics, loading, pipeline, reports, rules
 from punchclock.plans import reference_sql as ref
 from tests.helpers import assert_same_rows, duck
 
@@ -32,6 +32,12 @@ CASES = [
     ("malformed_file_lines", lambda s, d: loading.malformed_file_lines(s, d), ref.MALFORMED_FILE_LINES_SQL),
     ("duplicate_load_keys", loading.duplicate_load_keys, ref.DUPLICATE_LOAD_KEYS_SQL),
     ("employee_master_upsert", lambda s, d: loading.employee_master_upsert(s, d), ref.EMPLOYEE_MASTER_UPSERT_SQL),
+    ("validate_staged_data", pipeline.validate_staged_data, ref.VALIDATE_STAGED_DATA_SQL),
+    ("publish_clean_shifts_by_month", pipeline.publish_clean_shifts_by_month, ref.PUBLISH_CLEAN_SHIFTS_BY_MONTH_SQL),
+    ("requested_reports_batch", analytics.requested_reports_batch, ref.REQUESTED_REPORTS_BATCH_SQL),
+    ("month_over_month_hours_change", reports.month_over_month_hours_change, ref.MONTH_OVER_MONTH_HOURS_CHANGE_SQL),
+    ("hours_split_at_month_boundaries", analytics.hours_split_at_month_boundaries, ref.HOURS_SPLIT_AT_MONTH_BOUNDARIES_SQL),
+    ("late_arriving_shifts", loading.late_arriving_shifts, ref.LATE_ARRIVING_SHIFTS_SQL),
     ("line_dedup", lambda s, d: loading.streaming_line_dedup_batch(loading.Timesheets(s, d).shift_lines), ref.STREAMING_LINE_DEDUP_SQL),
 ]
 
