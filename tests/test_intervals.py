@@ -28,7 +28,15 @@ def shifts(spark, odd, tmp_path_factory):
     return clean, con
 
 
-@pytest.mark.parametrize("bucket", [3600, 86400, 7 * 86400])
+@pytest.fixture(params=["adaptive", "narrow-adaptive", 3600, 86400])
+def bucket(request, monkeypatch):
+    """Fixed widths, the adaptive default, and adaptive widths with a tiny target so the
+    hot account gets many narrow buckets."""
+    if request.param == "narrow-adaptive":
+        monkeypatch.setattr(intervals, "TARGET_SHIFTS_PER_BUCKET", 20)
+    return None if isinstance(request.param, str) else request.param
+
+
 def test_gaps(shifts, bucket):
     clean, con = shifts
     want = con.sql(
@@ -39,7 +47,6 @@ def test_gaps(shifts, bucket):
     assert_same_rows(intervals.gaps_between_shifts(clean, bucket).collect(), want)
 
 
-@pytest.mark.parametrize("bucket", [3600, 86400])
 def test_overlaps(shifts, bucket):
     clean, con = shifts
     want = con.sql(
@@ -70,7 +77,6 @@ def _merged_brute(rows: list[tuple]) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("bucket", [3600, 86400])
 def test_merged_intervals(shifts, bucket):
     clean, con = shifts
     rows = con.sql("SELECT id, emp, start_ts, stop_ts FROM s").fetchall()
