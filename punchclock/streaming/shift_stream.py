@@ -185,11 +185,11 @@ def process_batch(
         return
     state = ledger.last_state()
     out = ShiftStream(spark, root)
-    lines = batch.checkpoint(eager=True)
+    # The micro-batch re-reads the same landed files if recomputed, so it needs no checkpoint.
     existing = out.staging().select("id")
-    rows, files = loading.staged_rows(lines, WORKTIME_FILE, existing_ids=existing)
+    rows, files = loading.staged_rows(batch, WORKTIME_FILE, existing_ids=existing)
     arrivals = files.select("file_name", "received_at")
-    staged = rows.join(arrivals, "file_name").checkpoint(eager=True)
+    staged = rows.join(arrivals, "file_name")
 
     judged = validation.annotate_worktimes(staged, accepted_employees).checkpoint(eager=True)
     accepted = judged.where(F.col("accepted")).select(
