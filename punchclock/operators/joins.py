@@ -46,3 +46,44 @@ def employee_shifts(accepted_employees: DataFrame, clean_shifts: DataFrame) -> D
     return shift_seconds(clean_shifts).join(emps, "emp").select(
         "id", "employee_id", "full_name", "start_ts", "stop_ts", "seconds"
     )
+
+
+def hot_keys(keys: DataFrame, key: str, spread: int) -> DataFrame:
+    """Keys holding more than 1/``spread`` of all rows, flagged ``_hot``.
+
+    Fewer than ``spread`` keys can pass, so the result has a proven size bound and may
+    be broadcast. Counting is a partial aggregate over the key column alone.
+    """
+    total = keys.select(F.count(F.lit(1))).scalar()
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") * spread > total).select(key, F.lit(True).alias("_hot"))
+
+
+def salted_left_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    key_source: DataFrame,
+    row_id: str,
+    salt_buckets: int = 64,
+) -> DataFrame:
+    """Left join of a large table to a lookup table that is unique per key, with hot keys
+    split across ``salt_buckets`` partitions.
+
+    ``key_source`` holds the big side's key column (cheap to scan). Rows of a hot key get a
+    salt from a hash of ``row_id``; the lookup rows of hot keys are repeated once per salt.
+    Other keys keep salt 0 and join as usual.
+    """
+    spread = 4 * max(1, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    hot = F.broadcast(hot_keys(key_source, key, spread))
+    salted_big = big.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(row_id)), F.lit(salt_buckets))).otherwise(F.lit(0).cast("long")),
+    ).drop("_hot")
+    salts = F.when(
+        F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    salted_lookup = lookup.join(hot, key, "left").select(
+        *[c for c in lookup.columns], F.explode(salts).alias("_salt")
+    )
+    return salted_big.join(salted_lookup, [key, "_salt"], "left").drop("_salt")

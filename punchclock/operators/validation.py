@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from punchclock.functions.compute_once import with_computed
 from punchclock.functions.names import has_disallowed_char, is_empty_name
 from punchclock.functions.timestamps import parse_instant, starts_after, time_of_day
+from punchclock.operators.joins import salted_left_join
 from punchclock.operators.numbering import number_rows
 
 
@@ -144,26 +145,26 @@ def worktime_row_conditions(parsed: DataFrame) -> dict[str, Column]:
     }
 
 
-def _with_employee_check(parsed: DataFrame, accepted_employees: DataFrame) -> DataFrame:
+def _with_employee_check(parsed: DataFrame, accepted_employees: DataFrame, staged: DataFrame) -> DataFrame:
     """Left-join the accepted employee ids, adding ``_emp`` and ``_known``.
 
     ``_emp`` is the shift's employee id with null read as 0, which is how the validator
-    compares it. The lookup side is unique per id, so the join never repeats a shift;
-    a hot employee id is split by adaptive skew-join handling.
+    compares it. The lookup side is unique per id, so the join never repeats a shift. A
+    hot id (a shared clock-in account) is salted across partitions; its key counts come
+    from the staged employee id column alone.
     """
-    ids = accepted_employees.select(
-        F.col("employee_id").alias("_emp"), F.lit(True).alias("_known")
-    )
-    with_emp = parsed.withColumn("_emp", F.coalesce(F.col("employee_id"), F.lit(0).cast("long")))
-    return with_emp.join(ids, "_emp", "left").withColumn(
-        "_known", F.coalesce(F.col("_known"), F.lit(False))
+    emp = F.coalesce(F.col("employee_id"), F.lit(0).cast("long"))
+    ids = accepted_employees.select(F.col("employee_id").alias("_emp"), F.lit(True).alias("_known"))
+    joined = salted_left_join(
+        parsed.withColumn("_emp", emp), ids, "_emp", staged.select(emp.alias("_emp")), row_id="id"
     )
+    return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
 
 
 def annotate_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
     """Staged shifts with parsed instants, ``violations`` (V4-V9, in rule order) and
     ``accepted`` (no rule broken)."""
-    checked = _with_employee_check(parse_worktimes(staged), accepted_employees)
+    checked = _with_employee_check(parse_worktimes(staged), accepted_employees, staged)
     conds = worktime_row_conditions(checked)
     row_rules = [(r, conds[r.code]) for r in WORKTIME_RULES[:5]]
     row_ok = ~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"])
@@ -175,7 +176,7 @@ def annotate_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> Data
 
 def accepted_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
     """Parsed staged shifts that break no rule (boolean checks only, no messages built)."""
-    checked = _with_employee_check(parse_worktimes(staged), accepted_employees)
+    checked = _with_employee_check(parse_worktimes(staged), accepted_employees, staged)
     conds = worktime_row_conditions(checked)
     ok = ~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"]) & F.col("_known")
     return checked.where(ok)
