@@ -41,7 +41,13 @@ def in_month(date_col: Column, month: int, year: int) -> Column:
 
 
 def shifts_in_month(clean_shifts: DataFrame, month: int, year: int) -> DataFrame:
-    return clean_shifts.where(in_month(F.col("start_date"), month, year))
+    """Shifts starting in the month. On a table partitioned by ``start_month`` the same
+    month is also stated on the partition column, so only that folder is read."""
+    cond = in_month(F.col("start_date"), month, year)
+    if "start_month" in clean_shifts.columns:
+        rng = month_range(month, year)
+        cond = cond & (F.col("start_month") == (rng[0].strftime("%Y-%m") if rng else ""))
+    return clean_shifts.where(cond)
 
 
 def _names(accepted_employees: DataFrame) -> DataFrame:
