@@ -191,12 +191,9 @@ def employee_master_upsert(spark: SparkSession, tables_dir: str, dest: str | Non
 
 def streaming_line_dedup_batch(lines: DataFrame) -> DataFrame:
     """First delivery of each shift id over well-formed lines (the stream's final result)."""
-    ok = parse_data_lines(lines, WORKTIME_FILE).where(F.col("reason").isNull())
-    first = ok.groupBy("id").agg(
-        F.min_by(F.struct("file_name", "line_no"), line_order()).alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return first.select("id", F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"), "copies")
+    from punchclock.streaming.line_dedup import first_deliveries
+
+    return first_deliveries(lines)
 
 
 __all__ = [
