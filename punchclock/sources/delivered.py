@@ -49,8 +49,22 @@ def read_delivered_files(spark: SparkSession, path: str, glob: str = "*.csv") ->
     return lines_of_files(files)
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def read_delivered_files_stream(spark: SparkSession, path: str, glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of delivered files as a stream of lines; every file arrives whole."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return lines_of_files(reader.load(path))
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split ``binaryFile`` rows into numbered lines (1-based), keeping ``\\r``."""
+    """Split ``binaryFile`` rows into numbered lines (1-based), keeping ``\\r``.
+
+    ``received_at`` is the file's modification time in the session time zone.
+    """
     text = F.decode(F.col("content"), "UTF-8")
     exploded = files.select(
         F.col("path").alias("file_name"),

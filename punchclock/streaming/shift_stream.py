@@ -33,7 +33,7 @@ from punchclock import schemas
 from punchclock.functions.timestamps import as_hours_decimal, micro_hours
 from punchclock.operators import loading, validation
 from punchclock.session import checkpoint_dir
-from punchclock.sources.delivered import WORKTIME_FILE, file_order
+from punchclock.sources.delivered import WORKTIME_FILE, file_order, read_delivered_files_stream
 from punchclock.streaming.ledger import BatchLedger
 
 LATENESS_DAYS = 35
@@ -237,12 +237,20 @@ def run_shift_stream(
     root: str,
     accepted_employees: DataFrame,
     max_files_per_trigger: int | None = None,
+    source: str = "lines",
 ) -> ShiftStream:
-    """Process every landed file not yet processed, then stop (restartable at any time)."""
-    reader = spark.readStream.schema(schemas.DELIVERED_LINES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing)
+    """Process every landed file not yet processed, then stop (restartable at any time).
+
+    ``source`` is 'lines' for landed line batches (Parquet with the delivered-lines
+    schema) or 'files' for the delivered CSV files themselves.
+    """
+    if source == "files":
+        stream = read_delivered_files_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    else:
+        reader = spark.readStream.schema(schemas.DELIVERED_LINES)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(landing)
     query = (
         stream.writeStream.foreachBatch(
             lambda df, batch_id: process_batch(df, batch_id, root, accepted_employees)
