@@ -69,9 +69,16 @@ def decide_loads(
     ids = parsed.select("file_name", key).join(candidates, "file_name")
     blocked = None
     if existing_ids is not None:
-        blocked = ids.join(existing_ids.select(F.col(existing_ids.columns[0]).alias(key)), key, "left_semi").select(
-            "file_name"
-        ).distinct()
+        existing = existing_ids.select(F.col(existing_ids.columns[0]).alias(key))
+        # Only staged ids inside the candidates' id range can collide. The range comes back
+        # as two literals, so the filter reaches the staging scan and skips row groups whose
+        # min/max statistics lie outside it.
+        low, high = ids.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            existing = existing.limit(0)
+        else:
+            existing = existing.where(F.col(key).between(low, high))
+        blocked = ids.join(existing, key, "left_semi").select("file_name").distinct()
         ids = ids.join(blocked, "file_name", "left_anti")
     shared_ids = ids.groupBy(key).agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1).select(key)
     conflicts = ids.join(shared_ids, key, "left_semi").checkpoint(eager=True)
