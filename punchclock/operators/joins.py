@@ -87,3 +87,22 @@ def salted_left_join(
         *[c for c in lookup.columns], F.explode(salts).alias("_salt")
     )
     return salted_big.join(salted_lookup, [key, "_salt"], "left").drop("_salt")
+
+
+# Largest lookup (in rows of an id and a flag, about 16 bytes each) shipped whole to every
+# executor; larger lookups take the salted shuffle join.
+BROADCAST_LOOKUP_ROWS = 2_000_000
+
+
+def lookup_left_join(
+    big: DataFrame, lookup: DataFrame, key: str, key_source: DataFrame, row_id: str
+) -> DataFrame:
+    """Left join to a lookup that is unique per key, safe for hot keys at any size.
+
+    A lookup whose counted size is within ``BROADCAST_LOOKUP_ROWS`` is broadcast: the big
+    side is then never shuffled, so a hot key cannot skew it. A larger lookup takes
+    :func:`salted_left_join`.
+    """
+    if lookup.count() <= BROADCAST_LOOKUP_ROWS:
+        return big.join(F.broadcast(lookup), key, "left")
+    return salted_left_join(big, lookup, key, key_source, row_id)

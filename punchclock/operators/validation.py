@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from punchclock.functions.compute_once import with_computed
 from punchclock.functions.names import has_disallowed_char, is_empty_name
 from punchclock.functions.timestamps import parse_instant, starts_after, time_of_day
-from punchclock.operators.joins import salted_left_join
+from punchclock.operators.joins import lookup_left_join
 from punchclock.operators.numbering import number_rows
 
 
@@ -150,12 +150,13 @@ def _with_employee_check(parsed: DataFrame, accepted_employees: DataFrame, stage
 
     ``_emp`` is the shift's employee id with null read as 0, which is how the validator
     compares it. The lookup side is unique per id, so the join never repeats a shift. A
-    hot id (a shared clock-in account) is salted across partitions; its key counts come
-    from the staged employee id column alone.
+    lookup of checked small size is broadcast; a larger one is joined with hot ids (a
+    shared clock-in account) salted across partitions, their counts taken from the staged
+    employee id column alone.
     """
     emp = F.coalesce(F.col("employee_id"), F.lit(0).cast("long"))
     ids = accepted_employees.select(F.col("employee_id").alias("_emp"), F.lit(True).alias("_known"))
-    joined = salted_left_join(
+    joined = lookup_left_join(
         parsed.withColumn("_emp", emp), ids, "_emp", staged.select(emp.alias("_emp")), row_id="id"
     )
     return joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
