@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from punchclock.session import checkpoint_dir
@@ -14,7 +15,7 @@ from punchclock.session import checkpoint_dir
 # Text bytes handled at once. A longer single text still goes through whole, alone.
 CHUNK_BYTES = 8_000_000
 
-Compute = Callable[[list[bytes]], list[pa.Array]]
+Compute = Callable[..., list[pa.Array]]
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -31,13 +32,14 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def add_text_columns(
-    df: DataFrame, text_col: str, added: StructType, prepare: Callable[[], Compute]
+    df: DataFrame, text_col: str, added: StructType, prepare: Callable[[], Compute], others: tuple[str, ...] = ()
 ) -> DataFrame:
     """Append the columns of ``added``, computed from the whole text of each row.
 
     ``prepare`` runs once per task and returns the function that turns a list of UTF-8
-    texts into one Arrow array per added column. Null texts arrive as empty bytes. A column
-    of ``df`` with the name of an added one is replaced; all others pass through unchanged.
+    texts into one Arrow array per added column. Null texts arrive as empty bytes; the values
+    of the columns ``others`` follow as further lists. A column of ``df`` with the name of an
+    added one is replaced; all others pass through unchanged.
     """
     kept = [c for c in df.columns if c not in added.names]
     fields = [df.schema[c] for c in kept]
@@ -51,7 +53,8 @@ def add_text_columns(
             for start, length in _chunks(batch.column(at)):
                 part = batch.slice(start, length)
                 texts = [t or b"" for t in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:at], *compute(texts)], names=names)
+                more = [part.column(c).to_pylist() for c in others]
+                yield pa.RecordBatch.from_arrays([*part.columns[:at], *compute(texts, *more)], names=names)
 
     return source.mapInArrow(run, StructType([*fields, *added.fields]))
 
@@ -60,3 +63,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, so that lost executors cost no recomputation."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
+    """About ``most`` rows, drawn by a hash of the keys; all rows if there are no more.
+
+    Reruns draw the same rows. The sample is checkpointed and stays spread over tasks.
+    """
+    share = most / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.filter(F.pmod(F.xxhash64(*keys), F.lit(1_000_000)) < int(share * 1_000_000))
+    return checkpointed(rows)
