@@ -91,14 +91,15 @@ def link_fingerprints(points: DataFrame, max_distance: int = 4) -> DataFrame:
     counts = _counts(F.col("fp"))
     cells = F.array(*[F.struct(F.lit(i).alias("c"), counts.bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(_cells(max_distance))])
     cell = Window.partitionBy("c", "key")
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_distance
+    # Most cells that are shared at all hold two unrelated fingerprints, which ends them here.
     shared = checkpointed(
         points.select("fp", F.explode(cells).alias("cell"))
         .select("fp", "cell.c", "cell.key")
-        .withColumns({"least": F.min("fp").over(cell), "most": F.max("fp").over(cell)})
-        .filter("least < most")
-        .drop("most")
+        .withColumns({"least": F.min("fp").over(cell), "most": F.max("fp").over(cell), "n": F.count("fp").over(cell)})
+        .filter((F.col("n") > 2) | (F.col("n") == 2) & near("least", "most"))
+        .drop("most", "n")
     )
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_distance
     hubs = shared.filter(near("fp", "least")).groupBy("fp").agg(F.min("least").alias("hub"))
     placed = shared.drop("least").join(hubs, "fp", "left").withColumn("hub", F.coalesce("hub", "fp"))
     mixed = (
