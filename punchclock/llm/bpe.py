@@ -100,11 +100,16 @@ class Vocabulary:
         alive = symbols[inside] >= 0
         return symbols[inside][alive], np.bincount(owner[alive], minlength=len(raw))
 
+    def text(self, ids: np.ndarray) -> str:
+        """What the ids stand for; ids outside the vocabulary stand for nothing."""
+        ids = ids[(ids >= 0) & (ids < len(self.lengths))]
+        return take_rows(self.bytes, self.starts, self.lengths, ids).tobytes().decode("utf-8", "replace")
+
 
 def _merge(symbols: np.ndarray, vocabulary: Vocabulary) -> None:
     """Apply all merges in place; absorbed symbols become GONE."""
-    after = np.arange(1, len(symbols) + 1)
-    before = np.arange(-1, len(symbols) - 1)
+    after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+    before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
     after[-1] = before[0] = len(symbols) - 1
     index: dict[int, list[np.ndarray]] = {}
     active: list[int] = []
@@ -157,16 +162,19 @@ def _loaded(path: str) -> tuple[Vocabulary, WordTable, re.Pattern | None]:
     return vocabulary, WordTable(vocabulary.encode_pieces), re.compile(f"({special})") if special else None
 
 
-def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """Append the token ids of each whole text, as array<int>.
 
     ``vocabulary`` is the path of a byte-level tokenizer JSON file that every executor can
     open. Special tokens that occur in a text get their own id. Null and empty texts give an
-    empty array. A column named ``ids_col`` is replaced.
+    empty array. With ``decoded_col``, the ids are also decoded again in the same pass, to
+    verify them. Columns of these names are replaced.
     """
 
     def prepare():
-        _, table, special = _loaded(vocabulary)
+        known, table, special = _loaded(vocabulary)
 
         def pieces(text: str) -> list[str]:
             if special is None or not special.search(text):
@@ -176,11 +184,18 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
 
         def compute(texts: list[bytes]) -> list[pa.Array]:
             ids, counts = table.ids([pieces(t.decode("utf-8", "replace")) for t in texts])
-            return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(ids))]
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            arrays = [pa.ListArray.from_arrays(ends, pa.array(ids))]
+            if decoded_col:
+                arrays.append(pa.array([known.text(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.string()))
+            return arrays
 
         return compute
 
-    return add_text_columns(docs, text_col, StructType([StructField(ids_col, ArrayType(IntegerType()))]), prepare)
+    added = [StructField(ids_col, ArrayType(IntegerType()))]
+    if decoded_col:
+        added.append(StructField(decoded_col, StringType()))
+    return add_text_columns(docs, text_col, StructType(added), prepare)
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -200,9 +215,7 @@ def decode(tokens: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: s
                 texts = []
                 for row in part.column(at):
                     ids = np.array([] if row.values is None else row.values.drop_null(), np.int64)
-                    ids = ids[(ids >= 0) & (ids < len(known.lengths))]
-                    raw = take_rows(known.bytes, known.starts, known.lengths, ids)
-                    texts.append(raw.tobytes().decode("utf-8", "replace"))
+                    texts.append(known.text(ids))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*kept, text_col])
 
     schema = StructType([*(tokens.schema[c] for c in kept), StructField(text_col, StringType())])

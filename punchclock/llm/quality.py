@@ -40,7 +40,7 @@ def content_view(text: bytes, shapes: dict[bytes, int]) -> np.ndarray:
     out = np.zeros(SHAPES + 4)
     for word, n in counts.items():
         if word not in shapes:
-            if len(shapes) > 500_000:
+            if len(shapes) > 100_000:
                 shapes.clear()
             shapes[word] = _shape(word.decode("utf-8", "replace"))
         out[shapes[word]] += n

@@ -30,8 +30,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; digests of ids and text show that both are exact."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    tokens = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    tokens = bpe.encode(docs, tokenizer_file("byte_bpe_50k.json"), decoded_col="decoded")
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

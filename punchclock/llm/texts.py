@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,16 +13,17 @@ from pyspark.sql.types import StructType
 from punchclock.session import checkpoint_dir
 
 # Text bytes handled at once. A longer single text still goes through whole, alone.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[..., list[pa.Array]]
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges that hold up to CHUNK_BYTES of text each, one row at least."""
-    sizes = np.array([len(t) if t else 0 for t in texts.to_pylist()], dtype=np.int64)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start = held = 0
-    for row, size in enumerate(sizes.tolist()):
+    for row, size in enumerate(sizes):
         if held and held + size > CHUNK_BYTES:
             yield start, row - start
             start, held = row, 0
@@ -40,7 +41,10 @@ def add_text_columns(
     texts into one Arrow array per added column. Null texts arrive as empty bytes; the values
     of the columns ``others`` follow as further lists. A column of ``df`` with the name of an
     added one is replaced; all others pass through unchanged.
+
+    Limits the session's Arrow batches to a few megabytes, since documents can be long.
     """
+    df.sparkSession.conf.set(BATCH_BYTES_CONF, 2 * CHUNK_BYTES)
     kept = [c for c in df.columns if c not in added.names]
     fields = [df.schema[c] for c in kept]
     at = len(kept)
@@ -55,6 +59,7 @@ def add_text_columns(
                 texts = [t or b"" for t in part.column(at).to_pylist()]
                 more = [part.column(c).to_pylist() for c in others]
                 yield pa.RecordBatch.from_arrays([*part.columns[:at], *compute(texts, *more)], names=names)
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, StructType([*fields, *added.fields]))
 

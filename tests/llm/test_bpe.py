@@ -29,13 +29,14 @@ def vocabulary():
 def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, "repeated", None)] * 2
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    got = decode(encode(docs, vocabulary), vocabulary).collect()
+    encoded = encode(docs, vocabulary, decoded_col="again")
+    got = decode(encoded, vocabulary).collect()
     library = Tokenizer.from_file(vocabulary)
     assert len(got) == len(rows)
     for row in got:
         expected = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == expected
-        assert row.decoded == library.decode(expected, skip_special_tokens=False) == (row.text or "")
+        assert row.again == row.decoded == library.decode(expected, skip_special_tokens=False) == (row.text or "")
 
 
 def test_every_character_class_equals_the_library(spark, vocabulary):
