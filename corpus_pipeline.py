@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids per document, and whether decoding them gives the text back."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
+    rows = docs.select("doc_id", "source", "text")
+    tokens = bpe.encode(rows, tokenizer_file("byte_bpe_50k.json"), decoded_col="decoded")
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return tokens.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids", exact.alias("exact"))
 
