@@ -26,9 +26,3 @@ def normalize_name(name: Column) -> Column:
     """Lower case, runs of whitespace collapsed to one space, ends trimmed."""
     collapsed = F.regexp_replace(F.lower(name), "[" + WHITESPACE_CLASS + "]+", " ")
     return F.regexp_replace(collapsed, "^ | $", "")
-
-
-def disallowed_code_points(name: Column) -> Column:
-    """Distinct disallowed code points of a name as an array of ints (empty for null)."""
-    chars = F.regexp_extract_all(F.coalesce(name, F.lit("")), F.lit("(" + DISALLOWED_CHAR + ")"), 1)
-    return F.array_distinct(F.transform(chars, lambda c: F.ascii(c)))

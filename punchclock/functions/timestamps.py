@@ -57,8 +57,10 @@ _EPOCH = "1970-01-01 00:00:00"
 
 
 def time_of_day(ts: Column | str) -> Column:
-    """Zero-padded ``HH:mm:ss`` of an instant, fraction dropped."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "HH:mm:ss")
+    """Zero-padded ``HH:mm:ss`` of an instant, fraction dropped; no time zone applies."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    parts = [F.lpad(part(c).cast("string"), 2, "0") for part in (F.hour, F.minute, F.second)]
+    return F.concat(parts[0], F.lit(":"), parts[1], F.lit(":"), parts[2])
 
 
 def starts_after(start: Column, stop: Column) -> Column:
@@ -76,11 +78,12 @@ def starts_after(start: Column, stop: Column) -> Column:
 def micro_hours(seconds: Column) -> Column:
     """Seconds to hours in integer millionths, truncated toward zero.
 
-    ``m - m % 3600`` is an exact multiple of 3600 (``%`` keeps the dividend's sign), so the
-    division is exact for any magnitude a timesheet sum can reach.
+    Whole hours and the rest are divided apart, in integers, so that sums over very many
+    shifts neither lose a digit nor overflow.
     """
-    micro = seconds.cast("long") * MICROS_PER_UNIT
-    return ((micro - micro % SECONDS_PER_HOUR) / SECONDS_PER_HOUR).cast("long")
+    total, hour = seconds.cast("long"), F.lit(SECONDS_PER_HOUR).cast("long")
+    rest = F.call_function("div", total % hour * MICROS_PER_UNIT, hour)
+    return F.call_function("div", total, hour) * MICROS_PER_UNIT + rest
 
 
 def overtime_micro_hours(seconds: Column) -> Column:
@@ -95,11 +98,6 @@ def as_hours_decimal(micro: Column) -> Column:
     return (micro.cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("decimal(38,6)")
 
 
-def hours_decimal(seconds: Column) -> Column:
-    """Seconds to DECIMAL(38,6) hours, truncated toward zero at six places."""
-    return as_hours_decimal(micro_hours(seconds))
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ, fraction dropped, zone-free."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -55,7 +55,8 @@ def _names(accepted_employees: DataFrame) -> DataFrame:
 
 
 def absent_employees_report(accepted_employees: DataFrame, clean_shifts: DataFrame, month: int, year: int) -> DataFrame:
-    present = shift_seconds(shifts_in_month(clean_shifts, month, year)).select("emp")
+    # One row per employee before the shuffle: a shared account can hold a large part of all shifts.
+    present = shift_seconds(shifts_in_month(clean_shifts, month, year)).select("emp").distinct()
     return (
         _names(accepted_employees)
         .join(present, "emp", "left_anti")
@@ -279,3 +280,17 @@ def weekly_hours_over_limit(accepted_employees: DataFrame, clean_shifts: DataFra
         "shifts",
         as_hours_decimal(micro_hours(F.col("seconds"))).alias("hours"),
     )
+
+
+def daily_overtime_report(accepted_employees: DataFrame, clean_shifts: DataFrame) -> DataFrame:
+    """Overtime beyond eight hours per employee and day, over all shifts that start that day."""
+    days = shift_seconds(clean_shifts).groupBy("emp", F.col("start_ts").cast("date").alias("day")).agg(
+        F.sum("seconds").alias("total_seconds")
+    )
+    return days.join(_names(accepted_employees), "emp").select(
+        F.col("emp").alias("employee_id"),
+        "full_name",
+        "day",
+        "total_seconds",
+        as_hours_decimal(overtime_micro_hours(F.col("total_seconds"))).alias("overtime"),
+    )

@@ -100,7 +100,8 @@ def requested_reports_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_hours_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from punchclock.operators import models
 
-    return models.monthly_hours_forecast(_t(spark, tables_dir).clean_worktimes_checkpointed)
+    t = _t(spark, tables_dir)
+    return models.monthly_hours_forecast(t.accepted_employees, t.clean_worktimes_checkpointed)
 
 
 def absence_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,9 +51,8 @@ def duplicate_load_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _load(spark: SparkSession, lines: DataFrame, layout: FileKind, name: str, dest: str | None) -> DataFrame:
     rows, files = loading.staged_rows(lines, layout)
     root = dest or fresh_location(spark, name)
-    tables.append_rows(rows, f"{root}/staging")
-    tables.append_rows(files, f"{root}/file_status")
-    return spark.read.parquet(f"{root}/staging")
+    tables.replace_table(files, f"{root}/file_status")
+    return tables.replace_table(rows, f"{root}/staging")
 
 
 def load_employee_files(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
@@ -83,13 +82,14 @@ def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_shift_files_to_staging(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Append delivered shift files to the existing shift staging; one status row per file.
 
-    A file also fails when one of its ids is already staged. The appended rows go to
-    ``dest``/appended, so that staging is the existing table plus that folder.
+    A file also fails when one of its ids is already staged. The appended rows become the
+    current version of ``dest``/appended, so a rerun into one ``dest`` adds nothing twice;
+    :func:`staging_with_appended` reads them together with the existing staging.
     """
     t = Timesheets(spark, tables_dir)
     rows, files = loading.staged_rows(t.shift_lines, WORKTIME_FILE, existing_ids=t.staged_worktimes.select("id"))
     root = dest or fresh_location(spark, "worktime_staging_append")
-    tables.append_rows(rows.drop("file_name"), f"{root}/appended")
+    tables.replace_table(rows.drop("file_name"), f"{root}/appended")
     counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
     return files.join(counts, "file_name", "left").select(
         "file_name",
@@ -173,20 +173,30 @@ def employee_master_upsert(spark: SparkSession, tables_dir: str, dest: str | Non
     last in (received_at, file_name, line_no) order; ``max_by`` aggregates that partially
     on each partition, so a hot id never gathers in one task.
     """
-    t = Timesheets(spark, tables_dir)
-    ok = parse_data_lines(t.employee_lines, EMPLOYEE_FILE).where(F.col("reason").isNull())
+    master = latest_employees(Timesheets(spark, tables_dir).employee_lines)
+    return tables.replace_table(master, dest or f"{fresh_location(spark, 'employee_master')}")
+
+
+def staging_with_appended(spark: SparkSession, tables_dir: str, dest: str) -> DataFrame:
+    """Existing shift staging plus the rows that the last append into ``dest`` loaded."""
+    staged = Timesheets(spark, tables_dir).staged_worktimes
+    return staged.unionByName(tables.read_current(spark, f"{dest}/appended").select(*staged.columns))
+
+
+def latest_employees(employee_lines: DataFrame) -> DataFrame:
+    """The last well-formed delivered line of each employee id, in order of arrival."""
+    ok = parse_data_lines(employee_lines, EMPLOYEE_FILE).where(F.col("reason").isNull())
     latest = ok.groupBy("employee_id").agg(
         F.max_by(F.struct("full_name", "file_name", "line_no"), line_order()).alias("_last"),
         F.count(F.lit(1)).alias("versions"),
     )
-    master = latest.select(
+    return latest.select(
         "employee_id",
         F.col("_last.full_name").alias("full_name"),
         F.col("_last.file_name").alias("file_name"),
         F.col("_last.line_no").alias("line_no"),
         "versions",
     )
-    return tables.replace_table(master, dest or f"{fresh_location(spark, 'employee_master')}")
 
 
 def streaming_line_dedup_batch(lines: DataFrame) -> DataFrame:

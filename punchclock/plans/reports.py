@@ -44,3 +44,8 @@ def cumulative_hours_year_to_date(spark: SparkSession, tables_dir: str) -> DataF
 
 def month_over_month_hours_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.month_over_month_hours_change(monthly_hours_all_months(spark, tables_dir))
+
+
+def daily_overtime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Timesheets(spark, tables_dir)
+    return reports.daily_overtime_report(t.accepted_employees, t.clean_worktimes)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchclock import schemas
 from punchclock.operators import constraints, joins, validation
+from punchclock.plans import loading
 from punchclock.plans.context import Timesheets
 from punchclock.session import fresh_location
 from punchclock.sources import tables
@@ -44,31 +44,28 @@ worktime_employee_unknown = _worktime_rule("V9")
 
 
 def validate_employees(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Accepted employees, appended to the clean employee table and read back."""
+    """Accepted employees, published as the clean employee table's new version and read back."""
     t = Timesheets(spark, tables_dir)
     dest = dest or fresh_location(spark, "employees")
-    tables.append_rows(t.accepted_employees, dest)
-    return spark.read.schema(schemas.STAGED_EMPLOYEES).parquet(dest)
+    return tables.replace_table(t.accepted_employees, dest)
 
 
 def validate_worktimes(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Accepted shifts, typed, appended to the clean shift table and read back."""
+    """Accepted shifts, typed, published as the clean shift table's new version and read back."""
     t = Timesheets(spark, tables_dir)
     dest = dest or fresh_location(spark, "worktimes")
-    tables.append_rows(t.clean_worktimes, dest)
-    return spark.read.schema(schemas.CLEAN_WORKTIMES).parquet(dest)
+    return tables.replace_table(t.clean_worktimes, dest)
 
 
 def validation_error_log(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """The numbered violation log of V1-V9, appended to the violation table and read back."""
+    """The numbered violation log of V1-V9, published as a new version and read back."""
     t = Timesheets(spark, tables_dir)
     log = validation.validation_errors(
         validation.annotate_employees(t.staged_employees),
         validation.annotate_worktimes(t.staged_worktimes, t.accepted_employees),
     )
     dest = dest or fresh_location(spark, "validation_errors")
-    tables.append_rows(log, dest)
-    return spark.read.schema(schemas.VALIDATION_ERRORS).parquet(dest)
+    return tables.replace_table(log, dest)
 
 
 def parse_shift_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,24 +155,41 @@ def _annotated(t: Timesheets):
 def staging_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged, accepted, rejected and violation counts per entity after validation."""
     t = Timesheets(spark, tables_dir)
-    emp, wt = _annotated(t)
-
-    def summary(df: DataFrame, entity: str) -> DataFrame:
-        n = F.size("violations")
-        return df.agg(
-            F.count(F.lit(1)).alias("staged"),
-            F.count(F.when(n == 0, 1)).alias("accepted"),
-            F.count(F.when(n > 0, 1)).alias("rejected"),
-            F.sum(n).cast("long").alias("violations"),
-        ).select(F.lit(entity).alias("entity"), "*", F.lit(0).cast("long").alias("rejected_without_violation"))
-
-    # A rejected row is by definition one with violations, so the last column is 0 by construction.
-    return summary(emp, "employee").unionByName(summary(wt, "worktime")).select(
-        "entity", "staged", "accepted", "rejected", F.coalesce("violations", F.lit(0).cast("long")).alias("violations"),
-        "rejected_without_violation",
+    log = validation.violation_rows(*_annotated(t))
+    return reconcile("employee", t.staged_employees, t.accepted_employees, log, "employee_id").unionByName(
+        reconcile("worktime", t.staged_worktimes, t.clean_worktimes, log, "id")
     )
 
 
+def reconcile(entity: str, staged: DataFrame, accepted: DataFrame, log: DataFrame, key: str) -> DataFrame:
+    """Compare the staged rows of one entity with the accepted rows and the violation log.
+
+    ``rejected_without_violation`` counts staged rows that are neither accepted nor logged.
+    """
+    passed = accepted.select(F.col(key).alias("record_id"), F.lit(1).alias("_passed"))
+    logged = log.where(F.col("entity") == entity).groupBy("record_id").agg(F.count(F.lit(1)).alias("_logged"))
+    rows = staged.select(F.col(key).alias("record_id")).join(passed, "record_id", "left").join(logged, "record_id", "left")
+    gone = F.col("_passed").isNull()
+    return rows.agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count("_passed").alias("accepted"),
+        F.count(F.when(gone, 1)).alias("rejected"),
+        F.coalesce(F.sum("_logged"), F.lit(0)).cast("long").alias("violations"),
+        F.count(F.when(gone & F.col("_logged").isNull(), 1)).alias("rejected_without_violation"),
+    ).select(F.lit(entity).alias("entity"), "*")
+
+
+def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean shifts whose employee no longer passes once the delivered names are merged in."""
+    t = Timesheets(spark, tables_dir)
+    delivered = loading.latest_employees(t.employee_lines).select("employee_id", F.struct("full_name").alias("new"))
+    merged = t.staged_employees.join(delivered, "employee_id", "full").select(
+        "employee_id", F.when(F.col("new").isNotNull(), F.col("new.full_name")).otherwise(F.col("full_name")).alias("full_name")
+    )
+    orphans = constraints.foreign_key_violations(t.clean_worktimes, validation.validate_employees(merged), "employee_id")
+    return orphans.select("id", "employee_id").join(merged, "employee_id", "left").select("id", "employee_id", "full_name")
+
+
 def error_counts_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Timesheets(spark, tables_dir)
     rows = validation.violation_rows(*_annotated(t))

@@ -63,9 +63,11 @@ def read_delivered_files_stream(spark: SparkSession, path: str, glob: str = "*.c
 def lines_of_files(files: DataFrame) -> DataFrame:
     """Split ``binaryFile`` rows into numbered lines (1-based), keeping ``\\r``.
 
+    A line break at the end of the file ends its last line and starts no further one.
     ``received_at`` is the file's modification time in the session time zone.
     """
     text = F.decode(F.col("content"), "UTF-8")
+    text = F.when(F.endswith(text, F.lit("\n")), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
     exploded = files.select(
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),

@@ -100,8 +100,3 @@ def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None
     """Publish ``df`` as the table's new current version and read it back."""
     version = write_version(df, table_path, partition_by)
     return df.sparkSession.read.parquet(version)
-
-
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a plain Parquet folder (staging and logs that only grow)."""
-    df.write.mode("append").parquet(path)

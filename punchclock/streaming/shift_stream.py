@@ -138,6 +138,7 @@ def _merge_monthly(previous: DataFrame, shifts: DataFrame) -> DataFrame:
         F.max("_ord").alias("b_order"),
     )
     merged = previous.join(batch, ["employee_id", "year", "month"], "full")
+    latest = F.greatest("b_order", "last_order")  # an earlier batch may have held the later file
     zero = F.lit(0).cast("long")
     return merged.select(
         "employee_id",
@@ -145,8 +146,8 @@ def _merge_monthly(previous: DataFrame, shifts: DataFrame) -> DataFrame:
         "month",
         (F.coalesce("shifts", zero) + F.coalesce("b_shifts", zero)).alias("shifts"),
         (F.coalesce("seconds", zero) + F.coalesce("b_seconds", zero)).alias("seconds"),
-        F.coalesce(F.col("b_order.f"), F.col("last_file")).alias("last_file"),
-        F.coalesce(F.col("b_order"), F.col("last_order")).alias("last_order"),
+        latest["f"].alias("last_file"),
+        latest.alias("last_order"),
     )
 
 
