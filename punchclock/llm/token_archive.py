@@ -41,11 +41,11 @@ def _word_table(tokenizer: str) -> WordTable:
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         texts = [w.decode("utf-8", "replace") for w in words]
-        ids = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        ids = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.array([len(i) for i in ids], np.int64)
         return np.fromiter((t for i in ids for t in i), np.int32, int(lengths.sum())), lengths
 
-    return WordTable(encode)
+    return WordTable(encode, limit=450_000)
 
 
 def pack_segment(doc_ids: list, lengths: np.ndarray, tokens: np.ndarray) -> bytes:
