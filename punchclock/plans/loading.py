@@ -28,9 +28,7 @@ def malformed_file_lines(spark: SparkSession, tables_dir: str, dest: str | None
         for layout, lines in _kinds(t)
     ]
     bad = parts[0].unionByName(parts[1])
-    dest = dest or fresh_location(spark, "quarantine")
-    tables.append_rows(bad, dest)
-    return spark.read.parquet(dest)
+    return tables.replace_table(bad, dest or fresh_location(spark, "quarantine"))
 
 
 def duplicate_load_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
