@@ -3,17 +3,12 @@
 * distinct workers per month: HyperLogLog++ (``approx_count_distinct``), 1% relative
   standard deviation;
 * shift-length quantiles: Greenwald-Khanna style ``percentile_approx``;
-* heavy hitters: a mergeable Misra-Gries summary of at most ``k`` counters per partition,
-  built with Arrow batches; partition summaries are summed, so each id's count is
-  underestimated by at most N / (k + 1) in total;
+* heavy hitters: a mergeable frequent-items sketch (``approx_top_k``);
 * sampled hours: an independent Bernoulli sample of shifts, scaled back up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,46 +35,21 @@ def approx_shift_length_quantiles(clean_shifts: DataFrame, accuracy: int = 10000
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[int, int] = {}
-        total = 0
-        for pdf in batches:
-            ids = pdf["employee_id"].dropna()
-            total += len(ids)
-            for key, n in ids.astype("int64").value_counts().items():
-                counts[key] = counts.get(key, 0) + int(n)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {key: n - cut for key, n in counts.items() if n > cut}
-        yield pd.DataFrame(
-            {
-                "employee_id": pd.array(list(counts.keys()) + [None], dtype="Int64"),
-                "count": pd.array(list(counts.values()) + [total], dtype="Int64"),
-            }
-        )
-
-    return summarize
-
-
 def approx_heavy_hitter_employees(
-    staged_shifts: DataFrame, counters: int = 2000, report_share: float = 0.0075
+    staged_shifts: DataFrame, counters: int = 10_000, report_share: float = 0.0075
 ) -> DataFrame:
-    """Ids holding a large share of shifts, from one pass of bounded-memory summaries.
+    """Ids holding a large share of shifts, from one pass of a frequent-items sketch.
 
-    With ``counters`` = k every estimate lies in [true - N/(k+1), true]. Reporting
-    estimates of at least ``report_share`` of N keeps every id of share >= 1% (its
-    estimate is >= 0.95%) and drops every id below 0.5%; reported shares are within 7%.
+    An estimate is off by at most 3.5 / ``counters`` of all shifts. Reporting estimates of
+    at least ``report_share`` therefore keeps every id with 1% of them and drops every id
+    below 0.5%. Shifts without an employee id are left out.
     """
-    summaries = staged_shifts.select("employee_id").mapInPandas(
-        _misra_gries(counters), "employee_id long, count long"
-    )
-    total = summaries.where(F.col("employee_id").isNull()).select(F.sum("count")).scalar()
-    est = summaries.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
-        F.sum("count").alias("_est")
-    )
-    share = (F.col("_est") / total).cast("double")
-    return est.select("employee_id", share.alias("share")).where(F.col("share") >= report_share)
+    most = int(1 / report_share) + 1  # no more ids than this can reach the share
+    top = F.call_function("approx_top_k", F.col("employee_id"), F.lit(most), F.lit(counters))
+    found = staged_shifts.where(F.col("employee_id").isNotNull()).agg(top.alias("_top"), F.count(F.lit(1)).alias("_n"))
+    each = found.select(F.explode("_top").alias("_item"), "_n")
+    share = (F.col("_item.count") / F.col("_n")).cast("double")
+    return each.select(F.col("_item.item").alias("employee_id"), share.alias("share")).where(F.col("share") >= report_share)
 
 
 def sampled_total_hours_estimate(clean_shifts: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:

@@ -19,6 +19,7 @@ from punchclock.functions.names import has_disallowed_char, is_empty_name
 from punchclock.functions.timestamps import parse_instant, starts_after, time_of_day
 from punchclock.operators.joins import lookup_left_join
 from punchclock.operators.numbering import number_rows
+from punchclock.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -250,6 +251,8 @@ def violation_rows(annotated_employees: DataFrame, annotated_worktimes: DataFram
 
 def validation_errors(annotated_employees: DataFrame, annotated_worktimes: DataFrame) -> DataFrame:
     """The numbered violation log: employees first, each record's rules consecutive."""
-    rows = violation_rows(annotated_employees, annotated_worktimes)
+    # Numbering reads its input twice; the few violations are kept, so that no shift is judged again.
+    checkpoint_dir(annotated_worktimes.sparkSession)
+    rows = violation_rows(annotated_employees, annotated_worktimes).checkpoint()
     numbered = number_rows(rows, ["_ent", "record_id", "rule"])
     return numbered.select("id", "entity", "record_id", "rule", "message")

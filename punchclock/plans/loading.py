@@ -132,7 +132,10 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         # Confirm: every line of the candidate equals the original's line of the same number.
         a = data.join(cand.select("file_name", "original"), "file_name")
-        b = data.select(F.col("file_name").alias("original"), "line_no", F.col("content").alias("orig_content"))
+        originals = cand.select(F.col("original").alias("file_name")).distinct()
+        b = data.join(originals, "file_name", "left_semi").select(
+            F.col("file_name").alias("original"), "line_no", F.col("content").alias("orig_content")
+        )
         matched = (
             a.join(b, ["original", "line_no"])
             .where(F.col("content") == F.col("orig_content"))

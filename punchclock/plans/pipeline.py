@@ -1,9 +1,8 @@
 """The validator run and the end-to-end load-validate-publish run.
 
-Every check runs, and the judged rows are checkpointed, before the first clean table is
-written. Each table is published as a new version (see ``punchclock.sources.tables``), so
-a rerun replaces the tables for readers while a failed run leaves the earlier versions in
-place.
+All tables of a run go into one new version folder, which becomes current when the last
+table is written (see ``punchclock.sources.tables``). Readers therefore switch to the new
+tables together, and a run that fails at any step leaves all earlier tables in place.
 """
 
 from __future__ import annotations
@@ -26,11 +25,20 @@ def start_month(start_date: str = "start_date") -> F.Column:
 def validate_and_publish(
     staged_employees: DataFrame, staged_worktimes: DataFrame, dest: str
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Judge both staging tables, then publish clean tables and the violation log.
+    """Judge both staging tables, then publish clean tables and the violation log together.
 
     Returns the per-row judgement (entity, record_id, violations, accepted) and the
     published tables read back, keyed 'employees', 'worktimes', 'validation_errors'.
     """
+    version = tables.new_version(dest)
+    result = _validate_into(staged_employees, staged_worktimes, version)
+    tables.commit_version(staged_employees.sparkSession, version)
+    return result
+
+
+def _validate_into(
+    staged_employees: DataFrame, staged_worktimes: DataFrame, version: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
     spark = staged_employees.sparkSession
     checkpoint_dir(spark)
     # Staging keys are primary keys (C1); a violation stops the run before any write.
@@ -50,12 +58,11 @@ def validate_and_publish(
     ).unionByName(
         wt.select(F.lit("worktime").alias("entity"), F.col("id").alias("record_id"), F.size("violations").alias("violations"))
     ).withColumn("accepted", F.col("violations") == 0)
+    by_month = clean_shifts.withColumn("start_month", start_month())
     published = {
-        "employees": tables.replace_table(accepted_emp, f"{dest}/employees"),
-        "worktimes": tables.replace_table(
-            clean_shifts.withColumn("start_month", start_month()), f"{dest}/worktimes", partition_by=["start_month"]
-        ).drop("start_month"),
-        "validation_errors": tables.replace_table(log, f"{dest}/validation_errors"),
+        "employees": tables.write_table(accepted_emp, f"{version}/employees"),
+        "worktimes": tables.write_table(by_month, f"{version}/worktimes", "start_month").drop("start_month"),
+        "validation_errors": tables.write_table(log, f"{version}/validation_errors"),
     }
     return judged, published
 
@@ -75,7 +82,7 @@ def publish_clean_shifts_by_month(spark: SparkSession, tables_dir: str, dest: st
     t = Timesheets(spark, tables_dir)
     table = dest or f"{output_root(spark)}/clean_shifts_by_month"
     rows = t.clean_worktimes.withColumn("start_month", start_month())
-    published = tables.replace_table(rows, table, partition_by=["start_month"])
+    published = tables.replace_table(rows, table, "start_month")
     return published.select(*[f.name for f in schemas.CLEAN_WORKTIMES.fields], "start_month")
 
 
@@ -83,14 +90,17 @@ def run_pipeline_on_lines(employee_lines: DataFrame, shift_lines: DataFrame, roo
     """Delivered lines to staging to clean tables; returns the published clean shifts.
 
     Both staging tables start empty and are replaced, as are the clean tables and the
-    violation log, so a rerun leaves the same five tables. A failing step raises before
-    any later table is written.
+    violation log, so a rerun leaves the same five tables. Readers see all five change at
+    once, or none if a step fails.
     """
+    spark = shift_lines.sparkSession
+    version = tables.new_version(root)
     emp_rows, _ = loading.staged_rows(employee_lines, EMPLOYEE_FILE)
     wt_rows, _ = loading.staged_rows(shift_lines, WORKTIME_FILE)
-    staged_emp = tables.replace_table(emp_rows.drop("file_name"), f"{root}/temp_employees")
-    staged_wt = tables.replace_table(wt_rows.drop("file_name"), f"{root}/temp_worktimes")
-    _, published = validate_and_publish(staged_emp, staged_wt, root)
+    staged_emp = tables.write_table(emp_rows.drop("file_name"), f"{version}/temp_employees")
+    staged_wt = tables.write_table(wt_rows.drop("file_name"), f"{version}/temp_worktimes")
+    _, published = _validate_into(staged_emp, staged_wt, version)
+    tables.commit_version(spark, version)
     return published["worktimes"].select(*[f.name for f in schemas.CLEAN_WORKTIMES.fields])
 
 

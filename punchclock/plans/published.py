@@ -15,8 +15,8 @@ from punchclock.sources import tables
 
 
 def _published(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    root = root.rstrip("/")
-    return tables.read_current(spark, f"{root}/employees"), tables.read_current(spark, f"{root}/worktimes")
+    employees, shifts = tables.read_current(spark, root, "employees", "worktimes")
+    return employees, shifts
 
 
 def absent_employees_report(spark: SparkSession, published_root: str, month: int = 1, year: int = 2023) -> DataFrame:

@@ -4,6 +4,9 @@ Published tables are versioned: every write goes to a new ``v=<time>-<uuid>`` fo
 the table path, and readers take the newest folder whose write committed (Spark's
 ``_SUCCESS`` marker). Replacing a table is therefore atomic for readers, a failed write
 leaves the previous version visible, and nothing is ever deleted by the engine.
+
+Tables that belong together share one version folder, with a subfolder each. Its marker is
+written last (``commit_version``), so readers see either all new tables or all earlier ones.
 """
 
 from __future__ import annotations
@@ -62,15 +65,30 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def write_version(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table; returns the version folder."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}"
-    version = f"{table_path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
+def new_version(table_path: str) -> str:
+    """Path of a new version folder, later than all earlier ones; nothing is created yet."""
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
+    return f"{table_path.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder and read it back.
+
+    Rows of one partition value are gathered first, so that each gets a few files instead of
+    one per task; adaptive execution splits the large ones.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(version)
-    return version
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Make a folder of several tables the current version."""
+    fs, marker = _fs(spark, f"{version}/_SUCCESS")
+    fs.create(marker, False).close()
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
@@ -88,15 +106,16 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return max(committed) if committed else None
 
 
-def read_current(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+def read_current(spark: SparkSession, table_path: str, *names: str) -> DataFrame | list[DataFrame]:
+    """The current version of a table, or the named tables of one current version."""
     version = current_version(spark, table_path)
     if version is None:
         raise FileNotFoundError(f"no committed version of table {table_path}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version)
+    if names:
+        return [spark.read.parquet(f"{version}/{name}") for name in names]
+    return spark.read.parquet(version)
 
 
-def replace_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, table_path: str, partition_by: str | None = None) -> DataFrame:
     """Publish ``df`` as the table's new current version and read it back."""
-    version = write_version(df, table_path, partition_by)
-    return df.sparkSession.read.parquet(version)
+    return write_table(df, new_version(table_path), partition_by)

@@ -2,7 +2,8 @@
 
 Each micro-batch writes every output table into a fresh attempt folder
 ``<root>/<table>/batch=<id>/attempt=<uuid>``, then records the attempt in a commit marker
-``<root>/_commits/batch=<id>.json``. A batch that already has a marker is skipped when it
+``<root>/_commits/batch=<id>.json``. Each marker also lists the attempts before it, so that
+the newest one tells all. A batch that already has a marker is skipped when it
 is replayed after a restart, and readers take only the attempt named by each marker, so a
 crash between writing and committing leaves an orphan folder that nobody reads.
 """
@@ -38,7 +39,8 @@ class BatchLedger:
 
     def commit(self, batch_id: int, attempt: str, tables: list[str], state: dict | None = None) -> None:
         """Atomically publish the batch: write the marker under a temporary name, rename."""
-        body = json.dumps({"batch_id": batch_id, "attempt": attempt, "tables": tables, "state": state or {}})
+        attempts = [*self.newest()["attempts"], {"attempt": attempt, "tables": tables}]
+        body = json.dumps({"batch_id": batch_id, "attempts": attempts, "state": state or {}})
         final = self._Path(self._marker(batch_id))
         tmp = self._Path(f"{self.root}/_commits/.tmp-{uuid.uuid4().hex}")
         out = self._fs.create(tmp, False)
@@ -47,35 +49,33 @@ class BatchLedger:
         if not self._fs.rename(tmp, final):
             raise RuntimeError(f"could not commit batch {batch_id}")
 
-    def commits(self) -> list[dict]:
+    def newest(self) -> dict:
+        """The newest marker: attempts in order of their batches, and the state after them."""
         folder = self._Path(f"{self.root}/_commits")
-        if not self._fs.exists(folder):
-            return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and name.endswith(".json"):
-                stream = self._fs.open(status.getPath())
-                reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = "".join(iter(reader.readLine, None))
-                reader.close()
-                out.append(json.loads(text))
-        return sorted(out, key=lambda c: c["batch_id"])
+        found = [s.getPath() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        markers = [p for p in found if p.getName().startswith("batch=")]
+        if not markers:
+            return {"attempts": [], "state": {}}
+        jvm = self.spark._jvm
+        stream = self._fs.open(max(markers, key=lambda p: p.getName()))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        text = "".join(iter(reader.readLine, None))
+        reader.close()
+        return json.loads(text)
 
     def last_state(self) -> dict:
-        commits = self.commits()
-        return commits[-1]["state"] if commits else {}
+        return self.newest()["state"]
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Union of the committed attempts of a table (empty frame when none)."""
-        paths = [self.table_path(table, c["attempt"]) for c in self.commits() if table in c["tables"]]
+        paths = [self.table_path(table, c["attempt"]) for c in self.newest()["attempts"] if table in c["tables"]]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_latest(self, table: str, schema: StructType) -> DataFrame:
         """The table as written by the most recent committed batch that wrote it."""
-        paths = [self.table_path(table, c["attempt"]) for c in self.commits() if table in c["tables"]]
+        paths = [self.table_path(table, c["attempt"]) for c in self.newest()["attempts"] if table in c["tables"]]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(paths[-1])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from punchclock.operators import validation
 from punchclock.plans import pipeline, rules
 from punchclock.plans.context import Timesheets
+from punchclock.sources import tables
 
 
 def test_log_numbering_and_order(spark, odd):
@@ -57,3 +59,22 @@ def test_validate_staged_data_publishes_the_three_tables(spark, odd, tmp_path):
     _, again = pipeline.validate_and_publish(t.staged_employees, t.staged_worktimes, dest)
     assert again["worktimes"].exceptAll(published["worktimes"]).count() == 0
     assert sorted(again["employees"].collect()) == sorted(published["employees"].collect())
+
+
+def test_failed_run_leaves_all_earlier_tables(spark, odd, tmp_path, monkeypatch):
+    root = str(tmp_path / "etl")
+    names = ["temp_employees", "temp_worktimes", "employees", "worktimes", "validation_errors"]
+    t = Timesheets(spark, odd)
+    pipeline.run_pipeline_on_lines(t.employee_lines, t.shift_lines, root)
+    before = [df.inputFiles() for df in tables.read_current(spark, root, *names)]
+    write = tables.write_table
+
+    def fail_on_shifts(df, path, *args):
+        if path.endswith("/worktimes"):
+            raise OSError("no space left")
+        return write(df, path, *args)
+
+    monkeypatch.setattr(tables, "write_table", fail_on_shifts)
+    with pytest.raises(OSError):
+        pipeline.run_pipeline_on_lines(t.employee_lines, t.shift_lines, root)
+    assert [df.inputFiles() for df in tables.read_current(spark, root, *names)] == before

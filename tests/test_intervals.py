@@ -135,3 +135,12 @@ def test_weekly_hours_over_limit(spark, shifts):
            FROM s GROUP BY ALL HAVING sum(b - a) > 48 * 3600"""
     ).fetchall()
     assert_same_rows(got.collect(), want)
+
+
+def test_mistyped_year_leaves_buckets_narrow(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "TARGET_SHIFTS_PER_BUCKET", 100)
+    hour = 3600
+    rows = [(1, 455_000 * hour + n * hour) for n in range(5_000)] + [(1, -6_700_000 * hour), (2, 455_000 * hour)]
+    held = intervals.with_buckets(spark.createDataFrame(rows, "emp long, at long"), "at").groupBy("emp", "bucket").count().collect()
+    assert sum(r["count"] for r in held) == len(rows)
+    assert max(r["count"] for r in held) <= 101
