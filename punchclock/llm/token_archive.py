@@ -20,7 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -147,8 +147,14 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     segment that was damaged in storage raises an error.
     """
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    order = Window.orderBy("part", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("part", "seq", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("start"))
+
+    def tokens_before(order: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+    parts = parts.select("part", tokens_before(Window.orderBy("part")).alias("earlier"))  # one row per writing task
+    within = segments.select("part", "seq", tokens_before(Window.partitionBy("part").orderBy("seq")).alias("inside"))
+    starts = within.join(parts, "part").select("part", "seq", (F.col("earlier") + F.col("inside")).alias("start"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
