@@ -21,6 +21,10 @@ from punchclock.llm.texts import checkpointed
 
 # Vectors of one leaf compared in one task; fuller leaves are split among several.
 GROUP_ROWS = 20_000
+# Pairs of query and vector compared at once.
+BLOCK_PAIRS = 200_000
+# Relative error allowed for distances from a matrix product; exact ones follow for what remains.
+ROUNDING = 1e-9
 
 
 @dataclass
@@ -99,6 +103,31 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.sqrt(((a - b) ** 2).sum(axis=-1))
+
+
+def _nearest_pairs(asked: np.ndarray, radius: np.ndarray, known: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Rows of ``asked``, the ``k`` nearest items of each within its radius, and exact distances."""
+    norms = (known**2).sum(axis=1)
+    found = []
+    step = max(1, BLOCK_PAIRS // len(known))
+    for start in range(0, len(asked), step):
+        some = asked[start : start + step]
+        sizes = (some**2).sum(axis=1)[:, None] + norms
+        squares = sizes - 2 * some @ known.T
+        limit = radius[start : start + step] ** 2 * (1 + ROUNDING)
+        if len(known) > k:
+            limit = np.minimum(limit, np.partition(squares + ROUNDING * sizes, k - 1, axis=1)[:, k - 1])
+        query, member = np.nonzero(~(squares - ROUNDING * sizes > limit[:, None]))
+        score = _distances(known[member], some[query])
+        order = np.lexsort((items[member], score, query))
+        query = query[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((query[best] + start, items[member[order][best]], score[order][best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def _distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str, kept_ids: int) -> tuple[DataFrame, DataFrame]:
     """Usable rows (id, vector), and each different vector once with its smallest ids."""
     value = F.col(f"`{vector_col}`").cast("array<double>")
@@ -144,7 +173,9 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], schema)
     classes, rows = (d.filter(F.size("vector") == width) for d in (classes, rows))
     sample = classes.orderBy(F.xxhash64("item"), "item").limit(sample_size).select("vector").toArrow()
-    forest = fit_forest(_matrix(sample.column("vector").combine_chunks(), width), trees, leaf_size)
+    sample = _matrix(sample.column("vector").combine_chunks(), width)
+    forest = fit_forest(sample, trees, leaf_size)
+    sample_leaves = forest.place(sample)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,30 +194,33 @@ def nearest_neighbours(
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for query, vector in zip(batch.column("id").to_pylist(), _matrix(batch.column("vector"), width)):
-                found = [(leaf, part) for leaf in forest.search(vector, held, wanted) for part in range(parts[leaf])]
-                leaves, part = (pa.array(c, pa.int64()) for c in zip(*found))
-                ids, same = pa.array([query] * len(found), pa.int64()), pa.array([vector.tolist()] * len(found))
-                yield pa.RecordBatch.from_arrays([leaves, part, ids, same], names=["leaf", "part", "id", "vector"])
+                found = np.array(forest.search(vector, held, wanted))
+                # So many vectors of the sample lie in these leaves that none further away can be wanted.
+                reached = np.isin(np.arange(forest.leaves), found)[sample_leaves].any(axis=1)
+                near = _distances(sample[reached], vector)
+                radius = np.partition(near, k)[k] if len(near) > k else np.inf
+                leaf = np.repeat(found, parts[found])
+                part = np.concatenate([np.arange(n) for n in parts[found]])
+                at = pa.array(np.arange(0, (len(leaf) + 1) * width, width, dtype=np.int32))
+                same = pa.ListArray.from_arrays(at, np.tile(vector, len(leaf)))
+                columns = [pa.array(leaf), pa.array(part), pa.array(np.full(len(leaf), query)), pa.array(np.full(len(leaf), radius)), same]
+                yield pa.RecordBatch.from_arrays(columns, names=["leaf", "part", "id", "radius", "vector"])
 
     def rank(queries: pa.Table, members: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if queries.num_rows and members.num_rows:
-            known = _matrix(members.column("vector").combine_chunks(), width)
-            items = members.column("item").to_numpy()
-            for query, vector in zip(queries.column("id").to_pylist(), _matrix(queries.column("vector").combine_chunks(), width)):
-                score = np.sqrt(((known - vector) ** 2).sum(axis=1))
-                best = np.lexsort((items, score))[: k + 1]
-                out += zip([query] * len(best), items[best].tolist(), score[best].tolist())
-        columns = list(zip(*out)) or [()] * 3
-        types = (pa.int64(), pa.int64(), pa.float64())
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["query_id", "item", "score"])
+        names = ["query_id", "item", "score"]
+        if not queries.num_rows or not members.num_rows:
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=names)
+        asked, known = (_matrix(t.column("vector").combine_chunks(), width) for t in (queries, members))
+        row, item, score = _nearest_pairs(asked, queries.column("radius").to_numpy(), known, members.column("item").to_numpy(), k + 1)
+        return pa.table([queries.column("id").to_numpy()[row], item, score], names=names)
 
     split = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), (F.col("leaf") + 1).cast("int"))
     members = entries.withColumn("part", F.pmod(F.xxhash64("item"), split).cast("long"))
-    visits = rows.filter(is_query).mapInArrow(visit, "leaf long, part long, id long, vector array<double>")
+    visits = rows.filter(is_query).mapInArrow(visit, "leaf long, part long, id long, radius double, vector array<double>")
     ranked = visits.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInArrow(rank, "query_id long, item long, score double")
     nearest = Window.partitionBy("query_id").orderBy("score", "item")
-    best = ranked.distinct().withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
+    ranked = ranked.groupBy("query_id", "item").agg(F.min("score").alias("score"))
+    best = ranked.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)
     found = best.join(classes.select("item", "ids"), "item").select("query_id", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     found = found.filter("vec_id <> query_id").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
