@@ -13,11 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchclock.llm import bpe, mixing, neighbours, privacy, quality, repetition, simhash, token_archive, toxicity
+from punchclock.llm.texts import bounded_sample
 from punchclock.session import fresh_location
 
 # Every fifth labelled document is kept aside to measure classifiers.
 HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 5 = 0, false)"
 
+# Toxicity is learned from about so many labelled documents.
+MAX_LABELS = 20_000
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -59,8 +63,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels that are not held out."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").filter(f"not {HELD_OUT}").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").filter(f"not {HELD_OUT} and toxic in (0, 1)").select("doc_id", "toxic")
+    # Drawn before the join, so that no text is shuffled however many labels there are.
+    labels = bounded_sample(labels, MAX_LABELS, "doc_id")
+    model = toxicity.train_toxicity(docs.join(F.broadcast(labels), "doc_id"))
     scored = toxicity.add_toxicity(docs, model)
     return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
