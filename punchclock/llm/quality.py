@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from punchclock.llm.texts import add_text_columns, bounded_sample
+from punchclock.llm.texts import add_text_columns, checkpointed
 
 SHAPES = 64
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -105,19 +105,22 @@ class CoTrained:
 
 
 def co_train(
-    content: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 3, confident: float = 0.1
+    content: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 3, confident: float = 0.1, share: float | None = None
 ) -> CoTrained:
-    """Co-train on rows of both views; ``label`` is 1, 0, or -1 where unknown.
+    """Co-train on rows of both views; ``label`` is 1, 0, or -1 where unknown, and both kinds occur.
 
-    A fifth of the labelled rows only calibrates. In each round, a classifier passes on the
-    ``confident`` share of the pool of which it is most sure, in the proportion of the labels.
+    A fifth of the labelled rows of each kind, one at least, only calibrates; a kind's only row
+    does both. In each round, a classifier passes on the ``confident`` share of the pool of
+    which it is most sure. ``share`` of that is good, by default as much as of the labels.
     """
-    known = np.flatnonzero(label >= 0)
-    aside, taught, pool = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(label < 0)
+    kinds = [np.flatnonzero(label == kind) for kind in (0, 1)]
+    aside = np.sort(np.concatenate([rows[::5] for rows in kinds]))
+    taught = np.sort(np.concatenate([np.delete(rows, np.s_[::5]) if len(rows) > 1 else rows for rows in kinds]))
+    pool = np.flatnonzero(label < 0)
     views = [content, metadata]
     lessons = [(taught, label[taught])] * 2
     models = [Logistic().fit(v[taught], label[taught]) for v in views]
-    share = label[taught].mean()
+    share = label[taught].mean() if share is None else share
     for _ in range(rounds if len(pool) >= 20 else 0):
         for pupil, teacher in ((1, 0), (0, 1)):
             order = pool[np.argsort(models[teacher].log_odds(views[teacher][pool]), kind="stable")]
@@ -126,7 +129,9 @@ def co_train(
             guesses = np.repeat([0, 1], [bad, good])
             lessons[pupil] = np.concatenate([taught, chosen]), np.concatenate([label[taught], guesses])
         models = [Logistic().fit(v[rows], y) for v, (rows, y) in zip(views, lessons)]
-    return CoTrained(models, [Logistic().fit(m.log_odds(v[aside])[:, None], label[aside]) for m, v in zip(models, views)])
+    calibrations = [Logistic().fit(m.log_odds(v[aside])[:, None], label[aside]) for m, v in zip(models, views)]
+    # Few rows aside may happen to rank the wrong way round; log-odds then stay as they are.
+    return CoTrained(models, [c if c.weights[0] > 0 else Logistic(weights=np.ones(1)) for c in calibrations])
 
 
 def _view_rows(texts: list[bytes], langs: list, sources: list, shapes: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +139,19 @@ def _view_rows(texts: list[bytes], langs: list, sources: list, shapes: dict) ->
     return content, np.array([metadata_view(t, a, s) for t, a, s in zip(texts, langs, sources)])
 
 
+def _draw_labels(known: DataFrame, most: int) -> tuple[DataFrame, float]:
+    """About ``most`` labels, and the share of good ones among all.
+
+    Up to half of ``most``, all labels of the rarer kind stay, however many the other has.
+    """
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    bad, good = sizes.get(0, 0), sizes.get(1, 0)
+    wanted = {0: max(most - good, most // 2), 1: max(most - bad, most // 2)}
+    drawn = F.shiftrightunsigned(F.xxhash64("_id"), 11) / float(1 << 53)
+    limit = F.when(F.col("label") == 0, wanted[0] / max(bad, 1)).otherwise(wanted[1] / max(good, 1))
+    return checkpointed(known.filter(drawn < limit)), good / max(bad + good, 1)
+
+
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -144,10 +162,11 @@ def train_quality(
 ) -> CoTrained | None:
     """Co-train on about ``max_labelled`` labelled and ``max_pool`` other documents.
 
-    ``docs`` has text, lang and source. Returns None if the labels are not of both kinds.
+    ``docs`` has text, lang and source. Returns None only if its labels are not of both kinds.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
-    known = bounded_sample(known, max_labelled, "_id")
+    known = known.join(docs.select(F.col(id_col).alias("_id")), "_id", "left_semi")
+    known, share = _draw_labels(known, max_labelled)
     pool_share = min(1.0, max_pool / max(docs.count(), 1))
     rows = docs.select(F.col(id_col).alias("_id"), "text", "lang", "source").join(F.broadcast(known), "_id", "left")
     drawn = F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(pool_share * 1_000_000)
@@ -164,9 +183,9 @@ def train_quality(
     found = sample.mapInArrow(view, "_id long, label int, content array<double>, metadata array<double>").toPandas()
     found = found.sort_values("_id", kind="stable")
     label = found.label.fillna(-1).to_numpy(int)
-    if min((label == 0).sum(), (label == 1).sum()) < 10:
+    if not (label == 0).any() or not (label == 1).any():
         return None
-    return co_train(np.stack(found.content), np.stack(found.metadata), label)
+    return co_train(np.stack(found.content), np.stack(found.metadata), label, share=share)
 
 
 def add_quality(docs: DataFrame, model: CoTrained | None, score_col: str = "quality_score") -> DataFrame:

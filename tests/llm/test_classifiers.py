@@ -77,6 +77,15 @@ def test_quality_without_labels_keeps_texts(spark, texts):
     assert sorted(r.quality_score for r in add_quality(docs, model).collect()) == [0.0] * 2 + [1.0] * 6
 
 
+@pytest.mark.parametrize("bad, most", [(1, 10_000), (3, 10_000), (6, 40)])
+def test_few_bad_labels_among_many_good_ones_still_teach(spark, texts, bad, most):
+    docs = spark.createDataFrame(texts, SCHEMA)
+    labels = docs.filter(f"quality = 1 or doc_id < {3 * bad}").select("doc_id", "quality")
+    model = train_quality(docs, labels, max_labelled=most)
+    assert model is not None
+    assert accuracy(add_quality(docs, model).collect(), "quality_score", "quality") > 0.95
+
+
 def test_views_teach_each_other():
     rng = np.random.default_rng(6)
     truth = rng.integers(0, 2, 2000)
