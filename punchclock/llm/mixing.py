@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from punchclock.llm.texts import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKETS = 1 << 16
+# Buckets of sampling keys for each factor e between keys.
+BUCKETS = 1 << 13
 # Beyond so many sources, their table is joined by shuffle instead of being broadcast.
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -43,6 +44,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return table.select("source", "source_size", target.alias("target"))
 
 
+def key_bucket(key: Column) -> Column:
+    """Bucket of an exponential key, in the order of keys.
+
+    Buckets have equal widths of the key's logarithm. An exponential key falls into any one
+    with a probability of at most 1 / (e * BUCKETS), whatever weight it was divided by.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-300))) * BUCKETS)
+
+
 def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Join one row per source; ``sources`` is broadcast only if it is small."""
     named = sources.withColumnRenamed("source", "_name")
@@ -61,7 +71,7 @@ def _add_copies(rows: DataFrame, weights: tuple[float, ...], share: float, max_e
 
     # Running sums over key order: first over buckets of keys, then inside the one bucket of
     # each source where the budget runs out. No task sees a whole source.
-    bucket = F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)
+    bucket = key_bucket(F.col("key"))
     steps = sizes.withColumn("bucket", bucket).groupBy("source", "bucket").agg(F.sum("size").alias("held"))
     so_far = Window.partitionBy("source").orderBy("bucket")
     steps = _with_sources(steps.withColumn("end", F.sum("held").over(so_far)), budgets.select("source", "budget"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from punchclock.llm.mixing import mix_documents, plan_mix
+from punchclock.llm.mixing import key_bucket, mix_documents, plan_mix
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -64,6 +64,15 @@ def test_better_documents_are_taken_more_often(spark):
     assert taken[True] > 1.3 * taken[False] > 0
 
 
+@pytest.mark.parametrize("weight", [1.0, 0.1, 0.001])
+def test_no_bucket_of_keys_holds_much_of_a_source(spark, weight):
+    rows = spark.range(200_000).select((-F.log((F.col("id") + 0.5) / 200_000) / weight).alias("key"))
+    buckets = rows.groupBy(key_bucket(F.col("key")).alias("bucket")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    found = buckets.orderBy("bucket").collect()
+    assert max(r.n for r in found) < 20
+    assert all(a.high < b.low for a, b in zip(found, found[1:]))
+
+
 def test_mix_repeats_whole_documents(spark, corpus):
     docs = spark.createDataFrame(corpus, SCHEMA)
     mixed = mix_documents(docs)
