@@ -41,6 +41,17 @@ CUES = (
     re.compile(r"(?i)ssn|social security|identity|passport|tax id"),
     re.compile(r"(?i)mail|contact|write to|reach"),
 )
+# What gives a value to a name such as "api_key", right before the value.
+ASSIGNED = re.compile(r"(?i)(?:secret|token|key|passw|api|credential|auth)\w*[\"']? ?(?:[:=]|is) ?[\"']?$")
+CASE_CHANGE = re.compile(r"[a-z](?=[A-Z])|[A-Z](?=[a-z])")
+CONSONANTS = re.compile(r"(?i)[b-df-hj-np-tv-xz]+")
+# Parts of harmless names in the made-up examples.
+WORDS = (
+    "get set user name http response request factory builder string config service client manager handler index "
+    "message table column value default session context connection exception abstract application controller "
+    "between international research university development social system network world health history school "
+    "public private window button event listener thread process buffer stream length search result"
+).split()
 
 Span = tuple[int, int, str]
 
@@ -82,10 +93,17 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """Spans that may be personal data; those without a digit can only be addresses."""
-    patterns = CANDIDATES if DIGIT.search(text) else CANDIDATES[:1] if re.search(r"\bat\b", text) else ()
+    """Spans that may be personal data."""
+    patterns = CANDIDATES if DIGIT.search(text) else (*CANDIDATES[: bool(re.search(r"\bat\b", text))], CANDIDATES[-1])
     spans = [(*m.span(), kind) for kind, pattern in patterns for m in pattern.finditer(text)]
-    return [s for s in spans if s[2] != "secret" or DIGIT.search(text, s[0], s[1])]
+    return [s for s in spans if s[2] != "secret" or _may_be_secret(text, s[0], s[1])]
+
+
+def _may_be_secret(text: str, start: int, end: int) -> bool:
+    """Whether a long word has a digit, or letters of both cases, or is the value of a key."""
+    value = text[start:end]
+    mixed = not value.islower() and not value.isupper() and any(map(str.isalpha, value))
+    return mixed or bool(DIGIT.search(value) or ASSIGNED.search(text[max(0, start - 30) : start]))
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -95,12 +113,14 @@ def features(text: str, span: Span) -> list[float]:
     digits, letters, upper = (sum(map(test, value)) for test in (str.isdigit, str.isalpha, str.isupper))
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
     groups = re.findall(r"\d+", value)
+    vowels = sum(map(value.lower().count, "aeiou"))
     return [
         KINDS.index(kind), end - start, digits, digits / len(value), upper / max(letters, 1), changes / len(value),
         len(set(value)), len(groups), max(map(len, groups), default=0), len(groups[-1]) if groups else 0,
         value.startswith("("), value.count("-") + value.count("/"), "(" in value or "[" in value, " dot " in value,
         before[-1:] in ("=", ":", '"', "'") or before[-2:] in (": ", "= ", '= "'),
         *(bool(cue.search(before)) for cue in CUES),
+        vowels / max(letters, 1), len(CASE_CHANGE.findall(value)) / len(value), max(map(len, CONSONANTS.findall(value)), default=0),
     ]
 
 
@@ -111,17 +131,20 @@ def made_up_examples(count: int, seed: int = 23) -> list[tuple[str, Span, int]]:
     number = lambda n: "".join(pick("0123456789") for _ in range(n))
     token = lambda signs, low, high: "".join(pick(signs) for _ in range(rng.randint(low, high)))
     word = lambda: token("aeioulnrstm", 3, 9)
+    several = lambda join, form=str: join.join(form(pick(WORDS)) for _ in range(rng.randint(3, 5)))
     signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
     personal = {
         "email": lambda: (pick(["mail ", "contact ", "", "write to "]), f"{word()}{pick(['(at)', ' (at) ', ' [at] ', ' at '])}{word()}{pick([' dot ', '(dot)', ' [dot] '])}{pick(['com', 'org', 'net'])}"),
         "phone": lambda: (pick(["phone ", "call ", "Tel: ", "fax ", "mobile "]), pick(["({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}"]).format(number(3), number(3), number(4))),
         "id": lambda: (pick(["SSN ", "social security number ", "SSN: ", ""]), f"{number(3)}-{number(2)}-{number(4)}"),
         "secret": lambda: (pick(['token = "', "api_key=", "secret: ", "password ", 'key = "', "auth ", ""]), pick([token("0123456789abcdef", 32, 40), "AKIA" + token(signs[:26] + signs[52:], 16, 16), token(signs, 24, 40)])),
+        "secret without digits": lambda: (pick(['token = "', "api_key=", "secret: ", "token: ", 'key = "', "auth ", ""]), pick([token(signs[:52], 16, 32), token(signs[:52], 16, 32), token(signs[26:52], 20, 32), token(signs[:26], 20, 32)])),
     }
     harmless = {
         "email": lambda: (pick(["we met ", "look ", "they were "]), f"{word()} at {word()}.{pick(['The', 'In', 'and', 'It'])}"),
         "phone": lambda: (pick(["on ", "from ", "about ", "in ", "score "]), pick([f"{number(4)}-{number(2)}-{number(2)}", f"{number(2)}/{number(2)}/{number(4)}", f"{number(2)}.{number(2)}", f"{number(4)}-{number(4)}", f"{number(3)} {number(3)}", f"{number(2)} {number(2)} {number(2)}"])),
         "secret": lambda: (pick(["see ", "the ", "in ", "file "]), pick([f"{word()}-{word()}-{word()}-{number(rng.randint(1, 4))}", f"{word()}/{word()}/{word()}/{number(4)}", number(rng.randint(16, 22)), f"{word()}{word()}{word()}{word()}{number(1)}"])),
+        "secret without digits": lambda: (pick(["see ", "the ", "in ", 'key = "', "token: ", "key: ", "auth = "]), pick([several("", str.title), pick(WORDS) + several("", str.title), several("-", str.title), several("/", pick([str, str.title])), several("_", pick([str, str.upper])), several("-")])),
     }
     examples = []
     while len(examples) < count:
@@ -131,7 +154,7 @@ def made_up_examples(count: int, seed: int = 23) -> list[tuple[str, Span, int]]:
         text = f"{word()} {word()} {lead}{value} {word()}"
         start = text.index(value, len(text) - len(value) - 10 if len(text) > len(value) + 10 else 0)
         spans = [s for s in candidate_spans(text) if s[0] < start + len(value) and s[1] > start]
-        examples += [(text, s, label) for s in spans if s[2] == kind]
+        examples += [(text, s, label) for s in spans if s[2] == kind.split()[0]]
     return examples
 
 

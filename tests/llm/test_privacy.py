@@ -38,6 +38,18 @@ def test_trees_tell_unseen_examples_apart(detector):
     assert right > 0.93 * len(examples)
 
 
+def test_keys_without_digits(detector):
+    # Keys and names are made up for this test.
+    for text, key in (
+        ('use api_key = "qXvTbKzRwPjHnLsGdFcYmWkB" here', "qXvTbKzRwPjHnLsGdFcYmWkB"),
+        ("see kWqZrTxVbNhJpLmCgDsFyXzR for it", "kWqZrTxVbNhJpLmCgDsFyXzR"),
+        ("token: xkqzvwbtrjphgnfdlmscwyzkqtrv", "xkqzvwbtrjphgnfdlmscwyzkqtrv"),
+    ):
+        assert [(text[a:b], kind) for a, b, kind in detector.spans(text, [])] == [(key, "secret")]
+    for text in ("the AbstractMessageHandlerFactory of", "key = DefaultConnectionManager", "see public-school-history-index", "International/Research/System"):
+        assert detector.spans(text, []) == []
+
+
 def test_spans_and_redaction(spark, detector):
     texts = [
         None, "", "Nothing at all here, in 2024-05-17 or 12.5 of 3 400.",
