@@ -19,7 +19,7 @@ BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 Compute = Callable[..., list[pa.Array]]
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges that hold up to CHUNK_BYTES of text each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     start = held = 0
@@ -54,7 +54,7 @@ def add_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for start, length in _chunks(batch.column(at)):
+            for start, length in text_chunks(batch.column(at)):
                 part = batch.slice(start, length)
                 texts = [t or b"" for t in part.column(at).to_pylist()]
                 more = [part.column(c).to_pylist() for c in others]

@@ -15,43 +15,28 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from punchclock.llm import ans
-from punchclock.llm.ragged import WordTable
-from punchclock.llm.texts import CHUNK_BYTES
+from punchclock.llm.word_ids import small_batches, word_ids
 
 SEGMENT_TOKENS = 4 * ans.BLOCK_STEPS * ans.LANES
 SEGMENT_SCHEMA = "part int, seq int, n_tokens long, data binary"
 
 
-@lru_cache(maxsize=2)
-def _word_table(tokenizer: str) -> WordTable:
-    """Ids of words by a tokenizer that never joins text across white space."""
-    library = Tokenizer.from_file(tokenizer)
-    library.no_truncation()
-    library.no_padding()
-
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        ids = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.array([len(i) for i in ids], np.int64)
-        return np.fromiter((t for i in ids for t in i), np.int32, int(lengths.sum())), lengths
-
-    return WordTable(encode, limit=450_000)
-
-
 def pack_segment(doc_ids: list, lengths: np.ndarray, tokens: np.ndarray) -> bytes:
     """One segment of whole documents; ``tokens`` holds their ids one after another."""
-    used, symbols = np.unique(tokens, return_inverse=True)
-    table = ans.Frequencies.of_counts(np.bincount(symbols))
+    counts = np.bincount(tokens)
+    used = np.flatnonzero(counts)
+    table = ans.Frequencies.of_counts(counts[used])
+    places = np.empty(len(counts), np.int32)
+    places[used] = np.arange(len(used))
+    symbols = places[tokens]
     size = ans.BLOCK_STEPS * ans.LANES
     blocks = [ans.encode_block(symbols[at : at + size], table) for at in range(0, len(symbols), size)]
     return b"".join([
@@ -97,19 +82,11 @@ def write_token_archive(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _word_table(tokenizer)
+        encode = word_ids(tokenizer).encode
         part, seq = TaskContext.get().partitionId(), 0
         ids: list = []
-        texts: list[list[bytes]] = []
         done: list[tuple[np.ndarray, np.ndarray]] = []
-        held = waiting = 0
-
-        def tokenize() -> None:
-            nonlocal held, waiting, texts
-            flat, lengths = table.ids(texts)
-            flat = np.insert(flat, np.cumsum(lengths), end_id)
-            done.append((flat, lengths + 1))
-            held, waiting, texts = held + len(flat), 0, []
+        held = 0
 
         def segment() -> pa.RecordBatch:
             nonlocal held, seq, ids, done
@@ -120,22 +97,16 @@ def write_token_archive(
             types = [pa.int32(), pa.int32(), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row.values(), types)], names=list(row))
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                raw = text.as_py() or b""
-                ids.append(doc_id)
-                texts.append(raw.split())
-                waiting += len(raw) + 1
-                if waiting >= CHUNK_BYTES:
-                    tokenize()
-                    if held >= SEGMENT_TOKENS:
-                        yield segment()
-        if texts:
-            tokenize()
+        for batch in small_batches(batches):
+            ids += batch.column(0).to_pylist()
+            done.append(encode(batch.column(1), end_id))
+            held += len(done[-1][0])
+            if held >= SEGMENT_TOKENS:
+                yield segment()
         if done:
             yield segment()
 
-    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(run, SEGMENT_SCHEMA).write.parquet(path)
 

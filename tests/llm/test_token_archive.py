@@ -50,15 +50,6 @@ def test_archive_holds_every_document_in_order(spark, tokenizer):
     assert [r.start for r in got] == [0, *ends[:-1].tolist()]
 
 
-def test_every_character_is_tokenized_as_in_whole_texts(tokenizer):
-    library, table = Tokenizer.from_file(tokenizer), token_archive._word_table(tokenizer)
-    texts = [f"a{chr(c)} {chr(c)}b{chr(c)}" for c in range(1, 0x3100)]
-    ids, counts = table.ids([t.encode().split() for t in texts])
-    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert counts.tolist() == [len(e) for e in expected]
-    assert ids.tolist() == [t for e in expected for t in e]
-
-
 def test_empty_table(spark, tokenizer):
     path = fresh_location(spark, "token-archive")
     token_archive.write_token_archive(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer, 1)
