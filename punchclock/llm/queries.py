@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punchclock.llm import bpe, mixing, neighbours, privacy, quality, repetition, simhash, token_archive, toxicity
+from punchclock.llm import bpe, mixing, neighbours, packing, privacy, quality, repetition, simhash, token_archive, toxicity, vector_codes
 from punchclock.llm.texts import bounded_sample
 from punchclock.session import fresh_location
 
@@ -108,3 +108,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of each document with all others its SimHash fingerprint links to."""
     groups = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    docs = _table(spark, tables_dir, "documents")
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, size=4096)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all embeddings by codebooks learned from them, and what the codes lose."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.train_codebooks(vectors)
+    codes = vector_codes.add_label_error(vector_codes.encode_vectors(vectors, books))
+    digest = F.lit(vector_codes.codebooks_digest(books))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
