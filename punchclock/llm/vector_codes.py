@@ -22,7 +22,7 @@ from punchclock.operators.joins import lookup_left_join
 
 SCALE = 4096
 # Cells are this wide in scaled units, and so many are remembered per part.
-CELL = 512
+CELL = 1024
 MOST_CELLS = 50_000
 # Beyond this size of a scaled component, squared distances could leave 64 bits.
 LIMIT = 1 << 27
@@ -49,14 +49,14 @@ class NearestEntries:
         """Index of the nearest entry per row, the lowest of equals, and its squared distance."""
         if len(self.masks) > MOST_CELLS:
             self.masks = {}
-        cells, rows = np.unique(parts // CELL, axis=0, return_inverse=True)
+        cells, rows = _distinct(parts // CELL)
         names = [c.tobytes() for c in cells]
         new = [i for i, name in enumerate(names) if name not in self.masks]
         if new:
             self.masks.update(zip([names[i] for i in new], self._new_masks(cells[new])))
         size = -(-len(self.entries) // 8)
         packed = b"".join([self.masks[name].to_bytes(size, "little") for name in names])
-        may = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, size), 1, bitorder="little")[rows.ravel()]
+        may = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, size), 1, bitorder="little")[rows]
         best = np.full(len(parts), np.iinfo(np.int64).max)
         index = np.zeros(len(parts), np.int64)
         for number, entry in enumerate(self.entries):
@@ -67,6 +67,18 @@ class NearestEntries:
         return index, best
 
 
+def _distinct(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows, and for each row the number of its distinct one."""
+    low = cells.min(0)
+    spans = cells.max(0) - low + 1
+    if np.prod(spans.astype(float)) < 1 << 62:  # then a row fits into one number
+        steps = np.cumprod(np.append(1, spans[:-1]))
+        _, first, rows = np.unique((cells - low) @ steps, return_index=True, return_inverse=True)
+        return cells[first], rows
+    found, rows = np.unique(cells, axis=0, return_inverse=True)
+    return found, rows.ravel()
+
+
 def _scaled(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Integer components of the usable vectors, and which rows these are."""
     lengths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
