@@ -12,6 +12,8 @@ that share no id are decided without any round. Each round's state is checkpoint
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,44 +24,35 @@ from punchclock.sources.delivered import FileKind, file_order, parse_data_lines
 def file_checks(lines: DataFrame, layout: FileKind) -> tuple[DataFrame, DataFrame]:
     """Per-file facts and the parsed data lines.
 
-    Returns ``(files, parsed)`` where ``files`` has one row per delivered file:
-    file_name, received_at, data_lines, malformed_lines, repeated_ids.
+    Lines are parsed once: all later steps of a load read the checkpointed result. Returns
+    ``(files, parsed)`` where ``files`` has one row per delivered file: file_name,
+    received_at, data_lines, malformed_lines, repeated_ids.
     """
-    parsed = parse_data_lines(lines, layout)
-    key = layout.key
-    well_formed = parsed.where(F.col("reason").isNull())
-    repeats = (
-        well_formed.groupBy("file_name", key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("repeated_ids"))
+    checkpoint_dir(lines.sparkSession)
+    parsed = parse_data_lines(lines, layout).checkpoint()
+    well_formed = F.col("reason").isNull()
+    per_id = parsed.groupBy("file_name", F.when(well_formed, F.col(layout.key)).alias(layout.key), well_formed.alias("_ok")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    per_file = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count("reason").alias("malformed_lines"),
+    zero = F.lit(0).cast("long")
+    per_file = per_id.groupBy("file_name").agg(
+        F.sum("_n").alias("data_lines"),
+        F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), zero).alias("malformed_lines"),
+        F.count(F.when(F.col("_ok") & (F.col("_n") > 1), 1)).alias("repeated_ids"),
     )
     every_file = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    files = (
-        every_file.join(per_file, "file_name", "left")
-        .join(repeats, "file_name", "left")
-        .select(
-            "file_name",
-            "received_at",
-            F.coalesce("data_lines", F.lit(0).cast("long")).alias("data_lines"),
-            F.coalesce("malformed_lines", F.lit(0).cast("long")).alias("malformed_lines"),
-            F.coalesce("repeated_ids", F.lit(0).cast("long")).alias("repeated_ids"),
-        )
-    )
-    return files, parsed
+    counts = [F.coalesce(c, zero).alias(c) for c in ("data_lines", "malformed_lines", "repeated_ids")]
+    return every_file.join(per_file, "file_name", "left").select("file_name", "received_at", *counts), parsed
 
 
 def decide_loads(
-    lines: DataFrame, layout: FileKind, existing_ids: DataFrame | None = None, max_rounds: int | None = None
+    lines: DataFrame, layout: FileKind, existing_ids: DataFrame | list[DataFrame] | None = None, max_rounds: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Decide which files load. Returns ``(files, parsed)``; files gains ``loaded``."""
-    spark = lines.sparkSession
-    checkpoint_dir(spark)
+    """Decide which files load. Returns ``(files, parsed)``; files gains ``loaded``.
+
+    ``existing_ids`` are the staged ids, in one or several frames. Each is checked on its own,
+    so that frames bucketed by the id are not shuffled.
+    """
     key = layout.key
     files, parsed = file_checks(lines, layout)
     files = files.checkpoint(eager=True)
@@ -68,17 +61,13 @@ def decide_loads(
     )
     ids = parsed.select("file_name", key).join(candidates, "file_name")
     blocked = None
-    if existing_ids is not None:
-        existing = existing_ids.select(F.col(existing_ids.columns[0]).alias(key))
+    if existing_ids is not None and existing_ids != []:
+        parts = existing_ids if isinstance(existing_ids, list) else [existing_ids]
         # Only staged ids inside the candidates' id range can collide. The range comes back
         # as two literals, so the filter reaches the staging scan and skips row groups whose
         # min/max statistics lie outside it.
         low, high = ids.agg(F.min(key), F.max(key)).first()
-        if low is None:
-            existing = existing.limit(0)
-        else:
-            existing = existing.where(F.col(key).between(low, high))
-        blocked = ids.join(existing, key, "left_semi").select("file_name").distinct()
+        blocked = reduce(DataFrame.union, [_files_with_staged_ids(ids, part, key, low, high) for part in parts]).distinct()
         ids = ids.join(blocked, "file_name", "left_anti")
     shared_ids = ids.groupBy(key).agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1).select(key)
     conflicts = ids.join(shared_ids, key, "left_semi").checkpoint(eager=True)
@@ -135,25 +124,15 @@ def decide_loads(
     return decided, parsed
 
 
-def staged_rows(lines: DataFrame, layout: FileKind, existing_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _files_with_staged_ids(ids: DataFrame, staged: DataFrame, key: str, low: int | None, high: int | None) -> DataFrame:
+    """Names of the files that hold an id already staged; no file has ids outside low to high."""
+    known = staged.select(F.col(staged.columns[0]).alias(key)).where(F.col(key).between(low, high))
+    return ids.join(known, key, "left_semi").select("file_name")
+
+
+def staged_rows(lines: DataFrame, layout: FileKind, existing_ids: DataFrame | list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Rows staged by the loaded files (with the file_name that staged them) and file facts."""
     files, parsed = decide_loads(lines, layout, existing_ids)
     loaded = files.where("loaded").select("file_name")
     rows = parsed.join(loaded, "file_name", "left_semi").select(*layout.fields, "file_name")
     return rows, files
-
-
-def stage(rows: DataFrame, staging_path: str, key: str, existing: DataFrame | None = None) -> None:
-    """Append rows to a staging folder after the primary-key check.
-
-    The key must be non-null and unique within ``rows`` and must not occur in the rows
-    already staged (``existing``, when given); otherwise nothing is written and the load
-    fails, as a bulk insert into a keyed table would.
-    """
-    from punchclock.operators.constraints import assert_no_rows, duplicate_keys
-
-    assert_no_rows(duplicate_keys(rows, key), f"repeated or null {key} in the rows to stage")
-    if existing is not None:
-        clash = rows.select(key).join(existing.select(key), key, "left_semi")
-        assert_no_rows(clash, f"{key} already staged")
-    rows.write.mode("append").parquet(staging_path)

@@ -184,17 +184,21 @@ def accepted_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> Data
     return checked.where(ok)
 
 
-def typed_worktimes(annotated: DataFrame) -> DataFrame:
-    """Project parsed shifts to the clean shift table's typed columns."""
+def typed_worktimes(annotated: DataFrame, *also: str) -> DataFrame:
+    """Project parsed shifts to the clean shift table's typed columns, and the columns ``also``.
+
+    A null employee id is published as 0, the employee that the rules took it for.
+    """
     return annotated.select(
         "id",
-        "employee_id",
+        F.coalesce("employee_id", F.lit(0).cast("long")).alias("employee_id"),
         F.col("start.ts").cast("date").alias("start_date"),
         time_of_day(F.col("start.ts")).alias("start_time"),
         F.col("stop.ts").cast("date").alias("stop_date"),
         time_of_day(F.col("stop.ts")).alias("stop_time"),
         F.col("start.ts").alias("start_ts"),
         F.col("stop.ts").alias("stop_ts"),
+        *also,
     )
 
 

@@ -77,26 +77,6 @@ def file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def append_shift_files_to_staging(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Append delivered shift files to the existing shift staging; one status row per file.
-
-    A file also fails when one of its ids is already staged. The appended rows become the
-    current version of ``dest``/appended, so a rerun into one ``dest`` adds nothing twice;
-    :func:`staging_with_appended` reads them together with the existing staging.
-    """
-    t = Timesheets(spark, tables_dir)
-    rows, files = loading.staged_rows(t.shift_lines, WORKTIME_FILE, existing_ids=t.staged_worktimes.select("id"))
-    root = dest or fresh_location(spark, "worktime_staging_append")
-    tables.replace_table(rows.drop("file_name"), f"{root}/appended")
-    counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
-    return files.join(counts, "file_name", "left").select(
-        "file_name",
-        "received_at",
-        "loaded",
-        F.when(F.col("loaded"), F.coalesce("_rows", F.lit(0).cast("long"))).otherwise(F.lit(0).cast("long")).alias("rows"),
-    )
-
-
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose data lines repeat an earlier delivered file exactly, whatever their names.
 
@@ -178,12 +158,6 @@ def employee_master_upsert(spark: SparkSession, tables_dir: str, dest: str | Non
     return tables.replace_table(master, dest or f"{fresh_location(spark, 'employee_master')}")
 
 
-def staging_with_appended(spark: SparkSession, tables_dir: str, dest: str) -> DataFrame:
-    """Existing shift staging plus the rows that the last append into ``dest`` loaded."""
-    staged = Timesheets(spark, tables_dir).staged_worktimes
-    return staged.unionByName(tables.read_current(spark, f"{dest}/appended").select(*staged.columns))
-
-
 def latest_employees(employee_lines: DataFrame) -> DataFrame:
     """The last well-formed delivered line of each employee id, in order of arrival."""
     ok = parse_data_lines(employee_lines, EMPLOYEE_FILE).where(F.col("reason").isNull())
@@ -213,7 +187,6 @@ __all__ = [
     "load_employee_files",
     "load_worktime_files",
     "file_load_summary",
-    "append_shift_files_to_staging",
     "redelivered_files",
     "late_arriving_shifts",
     "employee_master_upsert",

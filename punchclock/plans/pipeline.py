@@ -31,23 +31,29 @@ def validate_and_publish(
     published tables read back, keyed 'employees', 'worktimes', 'validation_errors'.
     """
     version = tables.new_version(dest)
-    result = _validate_into(staged_employees, staged_worktimes, version)
+    result = validate_into(staged_employees, staged_worktimes, version)
     tables.commit_version(staged_employees.sparkSession, version)
     return result
 
 
-def _validate_into(
-    staged_employees: DataFrame, staged_worktimes: DataFrame, version: str
+def validate_into(
+    staged_employees: DataFrame, staged_worktimes: DataFrame, version: str, keys_checked: bool = False, also: tuple[str, ...] = ()
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write the outcome of :func:`validate_and_publish` into a version that isn't current yet.
+
+    ``keys_checked`` tells that the staging keys are known to be unique. Clean shifts keep
+    the columns ``also`` of the staged ones.
+    """
     spark = staged_employees.sparkSession
     checkpoint_dir(spark)
     # Staging keys are primary keys (C1); a violation stops the run before any write.
-    constraints.assert_no_rows(constraints.duplicate_keys(staged_employees, "employee_id"), "employee staging key")
-    constraints.assert_no_rows(constraints.duplicate_keys(staged_worktimes, "id"), "shift staging key")
+    if not keys_checked:
+        constraints.assert_no_rows(constraints.duplicate_keys(staged_employees, "employee_id"), "employee staging key")
+        constraints.assert_no_rows(constraints.duplicate_keys(staged_worktimes, "id"), "shift staging key")
     emp = validation.annotate_employees(staged_employees).checkpoint(eager=True)
     accepted_emp = emp.where(F.size("violations") == 0).select("employee_id", "full_name")
     wt = validation.annotate_worktimes(staged_worktimes, accepted_emp).drop("_emp", "_known").checkpoint(eager=True)
-    clean_shifts = validation.typed_worktimes(wt.where(F.col("accepted")))
+    clean_shifts = validation.typed_worktimes(wt.where(F.col("accepted")), *also)
     # Every clean shift refers to a clean employee (C2); null ids are exempt.
     constraints.assert_no_rows(
         constraints.foreign_key_violations(clean_shifts, accepted_emp, "employee_id"), "clean shift employee"
@@ -99,7 +105,7 @@ def run_pipeline_on_lines(employee_lines: DataFrame, shift_lines: DataFrame, roo
     wt_rows, _ = loading.staged_rows(shift_lines, WORKTIME_FILE)
     staged_emp = tables.write_table(emp_rows.drop("file_name"), f"{version}/temp_employees")
     staged_wt = tables.write_table(wt_rows.drop("file_name"), f"{version}/temp_worktimes")
-    _, published = _validate_into(staged_emp, staged_wt, version)
+    _, published = validate_into(staged_emp, staged_wt, version)
     tables.commit_version(spark, version)
     return published["worktimes"].select(*[f.name for f in schemas.CLEAN_WORKTIMES.fields])
 

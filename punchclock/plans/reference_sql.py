@@ -65,7 +65,7 @@ wt_judged AS (
             AND coalesce(employee_id, 0) NOT IN (SELECT employee_id FROM accepted_employees) AS v9
   FROM wt_rows),
 accepted_worktimes AS (
-  SELECT id, employee_id, coalesce(employee_id, 0) AS emp,
+  SELECT id, coalesce(employee_id, 0) AS employee_id, coalesce(employee_id, 0) AS emp,
          CAST(start_ts AS DATE) AS start_date, strftime(start_ts, '%H:%M:%S') AS start_time,
          CAST(stop_ts AS DATE) AS stop_date, strftime(stop_ts, '%H:%M:%S') AS stop_time,
          start_ts, stop_ts, e_sec - s_sec AS seconds

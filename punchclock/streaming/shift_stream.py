@@ -195,7 +195,7 @@ def process_batch(
     judged = validation.annotate_worktimes(staged, accepted_employees).checkpoint(eager=True)
     accepted = judged.where(F.col("accepted")).select(
         "id",
-        "employee_id",
+        F.col("_emp").alias("employee_id"),
         F.col("start.ts").alias("start_ts"),
         F.col("stop.ts").alias("stop_ts"),
         (F.col("stop.sec") - F.col("start.sec")).alias("seconds"),

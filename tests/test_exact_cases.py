@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from punchclock.functions.timestamps import as_hours_decimal, micro_hours, time_of_day
 from punchclock.operators import models, reports, validation
-from punchclock.plans import loading, rules
+from punchclock.plans import incremental, loading, rules
 from punchclock.session import fresh_location
+from punchclock.sources import staging
 from punchclock.sources.delivered import read_employee_files
 from punchclock.streaming.shift_stream import MONTHLY, _merge_monthly
 
@@ -95,9 +96,9 @@ def test_reruns_into_one_place_add_nothing_twice(spark, sf0001):
         dest = fresh_location(spark, "rerun")
         assert job(spark, sf0001, dest=dest).count() == job(spark, sf0001, dest=dest).count()
     dest = fresh_location(spark, "rerun")
-    status = loading.append_shift_files_to_staging(spark, sf0001, dest=dest)
+    status = incremental.append_shift_files_to_staging(spark, sf0001, dest=dest)
     appended = status.agg(F.sum("rows")).first()[0]
-    together = loading.staging_with_appended(spark, sf0001, dest)
+    together = staging.read_staging(spark, dest, "temp_worktimes")
     staged = spark.read.parquet(f"{sf0001}/temp_worktimes.parquet").count()
     assert together.count() == together.select("id").distinct().count() == staged + appended
 

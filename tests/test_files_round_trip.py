@@ -45,17 +45,6 @@ def test_read_employee_files_types_fields(spark, odd, tmp_path):
     assert parsed.where("reason is null").count() > 0
 
 
-def test_stage_rejects_repeated_keys(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "Ala"), (1, "Ola")], "employee_id long, full_name string")
-    with pytest.raises(ValueError):
-        loading.stage(rows, str(tmp_path / "staging"), "employee_id")
-    ok = spark.createDataFrame([(2, "Ela")], "employee_id long, full_name string")
-    loading.stage(ok, str(tmp_path / "staging"), "employee_id")
-    existing = spark.read.parquet(str(tmp_path / "staging"))
-    with pytest.raises(ValueError):
-        loading.stage(ok, str(tmp_path / "staging"), "employee_id", existing=existing)
-
-
 def test_pipeline_from_files_equals_pipeline_from_lines(spark, odd, tmp_path):
     emp_dir, wt_dir = tmp_path / "emp", tmp_path / "wt"
     emp_dir.mkdir()
