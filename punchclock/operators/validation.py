@@ -106,11 +106,11 @@ def annotate_employees(staged: DataFrame) -> DataFrame:
     )
 
 
-def validate_employees(staged: DataFrame) -> DataFrame:
-    """Accepted employees exactly as staged (no trimming or case change)."""
+def validate_employees(staged: DataFrame, *also: str) -> DataFrame:
+    """Accepted employees exactly as staged (no trimming or case change), and the columns ``also``."""
     conds = employee_conditions()
     ok = ~(conds["V1"] | conds["V2"] | conds["V3"])
-    return staged.where(ok).select("employee_id", "full_name")
+    return staged.where(ok).select("employee_id", "full_name", *also)
 
 
 def employee_rule_violations(staged: DataFrame, code: str) -> DataFrame:
@@ -176,6 +176,13 @@ def annotate_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> Data
     )
 
 
+def sound_worktimes(staged: DataFrame) -> DataFrame:
+    """Parsed staged shifts that break none of V4-V8; their employee is not looked up."""
+    parsed = parse_worktimes(staged)
+    conds = worktime_row_conditions(parsed)
+    return parsed.where(~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"]))
+
+
 def accepted_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
     """Parsed staged shifts that break no rule (boolean checks only, no messages built)."""
     checked = _with_employee_check(parse_worktimes(staged), accepted_employees, staged)
