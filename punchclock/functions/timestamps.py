@@ -103,3 +103,15 @@ def epoch_seconds(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     days = F.unix_date(c.cast("date")).cast("long")
     return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, zone-free."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    fraction = (F.extract(F.lit("SECOND"), c) * MICROS_PER_UNIT).cast("long") % MICROS_PER_UNIT
+    return epoch_seconds(c) * MICROS_PER_UNIT + fraction
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The TIMESTAMP_NTZ so many microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(_EPOCH).cast("timestamp_ntz"))

@@ -26,6 +26,10 @@ def overlapping_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.overlapping_shifts(_t(spark, tables_dir).clean_worktimes_checkpointed)
 
 
+def peak_staffing_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.peak_staffing_per_day(Timesheets(spark, tables_dir).clean_worktimes_checkpointed)
+
+
 def consecutive_work_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.consecutive_work_days(_t(spark, tables_dir).clean_worktimes)
 

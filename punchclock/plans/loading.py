@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punchclock.functions.compute_once import with_computed
@@ -174,6 +174,37 @@ def latest_employees(employee_lines: DataFrame) -> DataFrame:
     )
 
 
+def merged_employees(staged: DataFrame, employee_lines: DataFrame) -> DataFrame:
+    """Staged employees with the names that delivered files give them, and the files' new ones."""
+    delivered = latest_employees(employee_lines).select("employee_id", F.struct("full_name").alias("new"))
+    name = F.when(F.col("new").isNotNull(), F.col("new.full_name")).otherwise(F.col("full_name"))
+    return staged.join(delivered, "employee_id", "full").select("employee_id", name.alias("full_name"))
+
+
+def employee_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name of each employee id, with the period in which it was valid.
+
+    The staged name comes first and was always there; delivered lines follow. Of the lines of
+    an id that arrived together only the last counts, so what is ordered per id is at most
+    one name per arrival.
+    """
+    t = Timesheets(spark, tables_dir)
+    ok = parse_data_lines(t.employee_lines, EMPLOYEE_FILE).where(F.col("reason").isNull())
+    arrived = ok.groupBy("employee_id", F.col("received_at").alias("valid_from")).agg(F.max_by(F.struct("full_name"), line_order()).alias("name"))
+    staged = t.staged_employees.select("employee_id", F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.struct("full_name").alias("name"))
+    in_time = Window.partitionBy("employee_id").orderBy(F.col("valid_from").asc_nulls_first())
+    names = staged.unionByName(arrived).select("employee_id", "valid_from", "name", F.lag("name").over(in_time).alias("before"))
+    # The names are held in structs, which tell "no earlier name" from an earlier null.
+    changes = names.where(F.col("before").isNull() | ~F.col("name.full_name").eqNullSafe(F.col("before.full_name")))
+    return changes.select(
+        "employee_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("name.full_name").alias("full_name"),
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
 def streaming_line_dedup_batch(lines: DataFrame) -> DataFrame:
     """First delivery of each shift id over well-formed lines (the stream's final result)."""
     from punchclock.streaming.line_dedup import first_deliveries
@@ -190,4 +221,5 @@ __all__ = [
     "redelivered_files",
     "late_arriving_shifts",
     "employee_master_upsert",
+    "employee_name_history",
 ]

@@ -364,6 +364,16 @@ SELECT {_key('employee')} AS employee_id,
        arg_max(line_no, (received_at, file_name, line_no)) AS line_no, count(*) AS versions
 FROM judged WHERE reason IS NULL GROUP BY 1"""
 
+EMPLOYEE_NAME_HISTORY_SQL = _lines_sql("employee") + f""",
+names AS (
+  SELECT employee_id, full_name, NULL::TIMESTAMP AS since FROM temp_employees
+  UNION ALL
+  SELECT {_key('employee')}, arg_max(f_full_name, (file_name, line_no)), received_at FROM judged WHERE reason IS NULL GROUP BY ALL),
+numbered AS (SELECT *, row_number() OVER w AS n, lag(full_name) OVER w AS before FROM names
+             WINDOW w AS (PARTITION BY employee_id ORDER BY since NULLS FIRST))
+SELECT employee_id, (row_number() OVER w)::INT AS version, full_name, since AS valid_from, lead(since) OVER w AS valid_to
+FROM numbered WHERE n = 1 OR full_name IS DISTINCT FROM before WINDOW w AS (PARTITION BY employee_id ORDER BY since NULLS FIRST)"""
+
 STREAMING_LINE_DEDUP_SQL = _lines_sql("worktime") + f"""
 SELECT {_key('worktime')} AS id, arg_min(file_name, (received_at, file_name, line_no)) AS file_name,
        arg_min(line_no, (received_at, file_name, line_no)) AS line_no, count(*) AS copies

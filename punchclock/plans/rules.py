@@ -183,10 +183,7 @@ def reconcile(entity: str, staged: DataFrame, accepted: DataFrame, log: DataFram
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean shifts whose employee no longer passes once the delivered names are merged in."""
     t = Timesheets(spark, tables_dir)
-    delivered = loading.latest_employees(t.employee_lines).select("employee_id", F.struct("full_name").alias("new"))
-    merged = t.staged_employees.join(delivered, "employee_id", "full").select(
-        "employee_id", F.when(F.col("new").isNotNull(), F.col("new.full_name")).otherwise(F.col("full_name")).alias("full_name")
-    )
+    merged = loading.merged_employees(t.staged_employees, t.employee_lines)
     orphans = constraints.foreign_key_violations(t.clean_worktimes, validation.validate_employees(merged), "employee_id")
     return orphans.select("id", "employee_id").join(merged, "employee_id", "left").select("id", "employee_id", "full_name")
 

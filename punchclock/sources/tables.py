@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -76,10 +77,14 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     """Write ``df`` to a new folder and read it back.
 
     Rows of one partition value are gathered first, so that each gets a few files instead of
-    one per task; adaptive execution splits the large ones.
+    one per task; adaptive execution splits the large ones. A table without rows gets a file
+    that holds its schema.
     """
     if partition_by:
         df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        fs, folder = _fs(df.sparkSession, path)
+        if not any(s.isDirectory() for s in fs.listStatus(folder)):
+            df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)
     else:
         df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -112,10 +117,23 @@ def read_current(spark: SparkSession, table_path: str, *names: str) -> DataFrame
     if version is None:
         raise FileNotFoundError(f"no committed version of table {table_path}")
     if names:
-        return [spark.read.parquet(f"{version}/{name}") for name in names]
+        return [reduce(DataFrame.unionByName, map(spark.read.parquet, table_folders(spark, version, name))) for name in names]
     return spark.read.parquet(version)
 
 
+def table_folders(spark: SparkSession, version: str, name: str) -> list[str]:
+    """Folders that together hold a table of a version: its own, and those it continues."""
+    fs, earlier = _fs(spark, f"{version}/continued/{name}")
+    rows = spark.read.schema("folder string").parquet(f"{version}/continued/{name}").collect() if fs.exists(earlier) else []
+    return [f"{version}/{name}", *[r.folder for r in rows]]
+
+
+def continue_table(spark: SparkSession, version: str, name: str, earlier_version: str) -> None:
+    """Let a table of a new version hold the rows of an earlier version too, without copying them."""
+    folders = [(f,) for f in table_folders(spark, earlier_version, name)]
+    spark.createDataFrame(folders, "folder string").coalesce(1).write.parquet(f"{version}/continued/{name}")
+
+
 def replace_table(df: DataFrame, table_path: str, partition_by: str | None = None) -> DataFrame:
     """Publish ``df`` as the table's new current version and read it back."""
     return write_table(df, new_version(table_path), partition_by)
