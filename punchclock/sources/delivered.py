@@ -1,16 +1,16 @@
 """Delivered employee and shift files as tables of lines, and their parsed data lines.
 
-A delivered file is read whole as bytes (``binaryFile``) and split into numbered lines in
-Spark, which keeps the exact line text (byte-order mark, carriage returns, extra ``;``)
-that a CSV reader would reinterpret. Everything downstream works on the line table
-``(file_name, line_no, line, received_at)``, whichever way it was produced.
+Files are read as plain lines, which keeps the exact text (byte-order mark, carriage returns,
+extra ``;``) that a CSV reader would reinterpret. Large files are read in many splits at once.
+Everything downstream works on the line table ``(file_name, line_no, line, received_at)``,
+whichever way it was produced.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punchclock.functions.compute_once import with_computed
@@ -44,16 +44,47 @@ WORKTIME_FILE = FileKind(
 
 
 def read_delivered_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Read a folder of delivered files into the line table; received_at = file time."""
+    """Read a folder of delivered files, of any size, into the line table.
+
+    ``received_at`` is the time the file was last changed, in the session time zone. Each split
+    of a file numbers its own lines; counting the lines of all splits first tells where each
+    one starts. An empty file has one empty line.
+    """
+    about = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_block_start", "file_size", "file_modification_time")]
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob)
+    lines = reader.text(path).select("value", *about, F.monotonically_increasing_id().alias("row"))
+    split = ["file_path", "file_block_start"]
+    splits = lines.groupBy(*split).agg(
+        F.min("row").alias("first"), F.count(F.lit(1)).alias("held"), F.sum(F.octet_length("value") + 1).alias("bytes")
+    )
+    whole = Window.partitionBy("file_path")
+    earlier = F.sum("held").over(whole.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select(*split, (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"), F.sum("bytes").over(whole).alias("bytes"))
+    numbered = lines.join(splits, split).withColumn("line_no", F.col("row") + F.col("shift"))
+    # The reader drops a byte-order mark. A file with more bytes than its lines and breaks had one.
+    marked = (F.col("line_no") == 1) & (F.col("file_size") > F.col("bytes"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    return lines_of_files(files)
+    # Nothing at all, or a byte-order mark alone, is no line to the reader.
+    empty = files.where("length in (0, 3)").join(splits, F.col("path") == F.col("file_path"), "left_anti")
+    text = F.when(F.col("length") == 0, F.lit("")).otherwise(F.lit("\ufeff"))
+    empty = empty.select("path", F.lit(1).cast("long"), text, F.col("modificationTime").cast("timestamp_ntz"))
+    return numbered.select(
+        F.col("file_path").alias("file_name"),
+        "line_no",
+        F.when(marked, F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value")).alias("line"),
+        F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"),
+    ).union(empty)
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_delivered_files_stream(spark: SparkSession, path: str, glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of delivered files as a stream of lines; every file arrives whole."""
+    """A folder of delivered files as a stream of lines.
+
+    Every file arrives whole, as one row of bytes, so that a batch never holds part of one. Files
+    may have up to 2 GB.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

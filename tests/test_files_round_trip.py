@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from punchclock.operators import loading
 from punchclock.plans import pipeline
-from punchclock.sources.delivered import EMPLOYEE_FILE, read_delivered_files, read_employee_files
+from punchclock.sources.delivered import EMPLOYEE_FILE, lines_of_files, read_delivered_files, read_employee_files
 from punchclock.sources.tables import employee_lines, shift_lines
 
 
@@ -38,6 +38,25 @@ def test_csv_round_trip_keeps_every_line(spark, odd, tmp_path, table):
     assert got == want
 
 
+def test_one_file_in_many_splits_gives_the_same_lines(spark, tmp_path):
+    # Made-up file ends and line lengths, with and without a byte-order mark.
+    texts = {
+        "a": "\ufeffid;name\r\n" + "".join(f"{i};{'ż' * (i % 50)}\r\n" for i in range(3000)),
+        "b": "id;name\n\n\n1;x", "c": "", "d": "\n", "e": "\ufeff", "f": "\ufeffx\n\n", "g": "x" * 9000 + "\ny",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    whole = lines_of_files(spark.read.format("binaryFile").load(str(tmp_path)))
+    want = sorted((r.file_name, r.line_no, r.line, r.received_at) for r in whole.collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_delivered_files(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 8
+        assert sorted(tuple(r) for r in lines.collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_read_employee_files_types_fields(spark, odd, tmp_path):
     _write_files(employee_lines(spark, odd), str(tmp_path))
     parsed = read_employee_files(spark, str(tmp_path))
