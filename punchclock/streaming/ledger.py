@@ -73,9 +73,17 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_latest(self, table: str, schema: StructType) -> DataFrame:
-        """The table as written by the most recent committed batch that wrote it."""
-        paths = [self.table_path(table, c["attempt"]) for c in self.newest()["attempts"] if table in c["tables"]]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(paths[-1])
+    def changes_to_combine(self, table: str) -> list[str]:
+        """Folders that together hold a table kept as changes: its last whole copy and what followed."""
+        paths: list[str] = []
+        for c in self.newest()["attempts"]:
+            if f"{table}_whole" in c["tables"]:
+                paths = [self.table_path(f"{table}_whole", c["attempt"])]
+            elif table in c["tables"]:
+                paths.append(self.table_path(table, c["attempt"]))
+        return paths
+
+    def read_changes(self, table: str, schema: StructType) -> DataFrame:
+        """All rows to combine for a table kept as changes (empty frame when none)."""
+        paths = self.changes_to_combine(table)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)

@@ -8,8 +8,8 @@ micro-batch through ``foreachBatch``. Per batch it
    already staged by earlier batches;
 2. judges the staged rows by the shift rules V4-V9 against the accepted employees;
 3. appends staged rows, accepted shifts and violations (with their file);
-4. merges the batch's per employee-month totals into the monthly hours table, replacing
-   only the employee-months the batch touched (and keeping the latest contributing file);
+4. appends the batch's totals per employee-month, with the latest contributing file, to the
+   monthly hours; readers add them up, and now and then a batch writes the sums anew;
 5. sets aside late shifts: a file's watermark is the latest start seen in earlier files
    (ignoring starts later than their own file's arrival) minus the allowed lateness;
    accepted shifts starting before it go to a side table and stay out of the on-time
@@ -37,6 +37,8 @@ from punchclock.sources.delivered import WORKTIME_FILE, file_order, read_deliver
 from punchclock.streaming.ledger import BatchLedger
 
 LATENESS_DAYS = 35
+# After so many batches of changes, the monthly tables are written as a whole.
+MOST_CHANGES = 50
 
 STAGED = T.StructType(
     schemas.STAGED_WORKTIMES.fields
@@ -116,39 +118,31 @@ class ShiftStream:
         return self.ledger.read("files", FILES)
 
     def monthly_hours(self) -> DataFrame:
-        return self.ledger.read_latest("monthly_hours", MONTHLY)
+        return _combined(self.ledger.read_changes("monthly_hours", MONTHLY))
 
     def monthly_on_time(self) -> DataFrame:
-        return self.ledger.read_latest("monthly_on_time", MONTHLY)
+        return _combined(self.ledger.read_changes("monthly_on_time", MONTHLY))
 
 
-def _merge_monthly(previous: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Replace the employee-months the batch touched; keep every other row as it was."""
-    keyed = shifts.select(
+def _monthly_totals(shifts: DataFrame) -> DataFrame:
+    """Totals of the employee-months that some shifts belong to."""
+    totals = shifts.groupBy(
         F.coalesce("employee_id", F.lit(0).cast("long")).alias("employee_id"),
         F.year("start_ts").alias("year"),
         F.month("start_ts").alias("month"),
-        "seconds",
-        "file_name",
-        file_order().alias("_ord"),
-    )
-    batch = keyed.groupBy("employee_id", "year", "month").agg(
-        F.count(F.lit(1)).alias("b_shifts"),
-        F.sum("seconds").alias("b_seconds"),
-        F.max("_ord").alias("b_order"),
-    )
-    merged = previous.join(batch, ["employee_id", "year", "month"], "full")
-    latest = F.greatest("b_order", "last_order")  # an earlier batch may have held the later file
-    zero = F.lit(0).cast("long")
-    return merged.select(
-        "employee_id",
-        "year",
-        "month",
-        (F.coalesce("shifts", zero) + F.coalesce("b_shifts", zero)).alias("shifts"),
-        (F.coalesce("seconds", zero) + F.coalesce("b_seconds", zero)).alias("seconds"),
-        latest["f"].alias("last_file"),
-        latest.alias("last_order"),
-    )
+    ).agg(F.count(F.lit(1)).alias("shifts"), F.sum("seconds").alias("seconds"), F.max(file_order()).alias("last_order"))
+    return totals.withColumn("last_file", F.col("last_order.f")).select(*MONTHLY.names)
+
+
+def _combined(totals: DataFrame) -> DataFrame:
+    """One row per employee-month; an earlier batch may have held the later file."""
+    sums = [F.sum(c).alias(c) for c in ("shifts", "seconds")]
+    whole = totals.groupBy("employee_id", "year", "month").agg(*sums, F.max("last_order").alias("last_order"))
+    return whole.withColumn("last_file", F.col("last_order.f")).select(*MONTHLY.names)
+
+
+def _merge_monthly(previous: DataFrame, shifts: DataFrame) -> DataFrame:
+    return _combined(previous.unionByName(_monthly_totals(shifts)))
 
 
 def _late_shifts(accepted: DataFrame, carried_max: datetime | None, lateness_days: int) -> tuple[DataFrame, DataFrame]:
@@ -222,12 +216,18 @@ def process_batch(
     violations.write.parquet(path("violations"))
     files.select("file_name", "received_at", "loaded").write.parquet(path("files"))
     flagged.where("_late").select("id", "file_name", "start_ts", "watermark").write.parquet(path("late_shifts"))
-    _merge_monthly(out.monthly_hours(), flagged).write.parquet(path("monthly_hours"))
-    _merge_monthly(out.monthly_on_time(), flagged.where(~F.col("_late"))).write.parquet(path("monthly_on_time"))
+    written = ["staging", "accepted", "violations", "files", "late_shifts"]
+    for table, shifts in (("monthly_hours", flagged), ("monthly_on_time", flagged.where(~F.col("_late")))):
+        if len(ledger.changes_to_combine(table)) < MOST_CHANGES:
+            totals = _monthly_totals(shifts)
+        else:
+            totals, table = _merge_monthly(ledger.read_changes(table, MONTHLY), shifts), f"{table}_whole"
+        totals.write.parquet(path(table))
+        written.append(table)
     ledger.commit(
         batch_id,
         attempt,
-        ["staging", "accepted", "violations", "files", "late_shifts", "monthly_hours", "monthly_on_time"],
+        written,
         state={"latest_start": latest.isoformat() if latest else None},
     )
 
