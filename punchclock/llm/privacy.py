@@ -109,7 +109,7 @@ def _may_be_secret(text: str, start: int, end: int) -> bool:
 def features(text: str, span: Span) -> list[float]:
     """Format of the span, and what stands around it."""
     start, end, kind = span
-    value, before = text[start : min(end, start + 200)], text[max(0, start - 30) : start]
+    value, before = text[start:end], text[max(0, start - 30) : start]
     digits, letters, upper = (sum(map(test, value)) for test in (str.isdigit, str.isalpha, str.isupper))
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
     groups = re.findall(r"\d+", value)

@@ -140,6 +140,10 @@ def train_toxicity(
 ) -> FactorizationMachine:
     """Learn from labelled texts, of which about ``max_rows`` are drawn by hash.
 
+    The machine gets the ``max_terms`` terms that depend most on the label, by a chi-squared
+    statistic of ``least_chi2`` or more. More terms only add chance matches to its products.
+    A pair is therefore learned only if each of its terms also tells something alone.
+
     Rows without a label are left out. With labels of one kind only, or none, the score is
     the share of that kind, the same for every text.
     """

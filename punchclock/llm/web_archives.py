@@ -10,13 +10,17 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from punchclock.llm.texts import CHUNK_BYTES
+
 # Fields of a record's header line after its URL, by the version that the file declares.
 ARC_FIELDS = {
     b"1": ("ip", "date", "content_type", "length"),
@@ -33,21 +37,21 @@ STORED_SCHEMA = (
 END_OF_RECORD = "\r\n\r\n"
 
 
-def _opened(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+def _opened(data: bytes) -> BinaryIO:
+    """The content of a file as a stream, so that only one record at a time is unpacked."""
+    stream = io.BytesIO(data)
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16) if data[:2] == b"\x1f\x8b" else stream
 
 
 def parse_arc(data: bytes) -> Iterator[tuple[int, dict[str, bytes], bytes]]:
     """Offset, header fields and content of each record, the file's own description first."""
-    data, at = _opened(data), 0
+    stream, at = _opened(data), 0
     fields = ARC_FIELDS[b"1"]
-    while True:
-        while data[at : at + 1] in (b"\n", b"\r"):
-            at += 1
-        if at >= len(data):
-            return
-        line_end = data.index(b"\n", at)
-        line = data[at:line_end].rstrip(b"\r")
+    while raw := stream.readline():
+        line = raw.rstrip(b"\r\n")
+        if not line:
+            at += len(raw)
+            continue
         describes_file = line.startswith(b"filedesc:")
         if describes_file:  # its own line may follow either version; the length is last in both
             url, *values = line.split(b" ")
@@ -55,15 +59,14 @@ def parse_arc(data: bytes) -> Iterator[tuple[int, dict[str, bytes], bytes]]:
         else:
             url, *values = line.rsplit(b" ", len(fields))
             header = dict(zip(fields, values, strict=True))
-        start = line_end + 1
-        end = start + int(header["length"])
-        if end > len(data):
+        length = int(header["length"])
+        content = stream.read(length)
+        if len(content) < length:
             raise ValueError(f"the record at byte {at} is cut off")
-        content = data[start:end]
         if describes_file:
             fields = ARC_FIELDS[content.split(b" ", 1)[0].strip()]
         yield at, {"url": url, **header}, content
-        at = end
+        at += len(raw) + length
 
 
 def _http_parts(content: bytes) -> tuple[bytes, bytes]:
@@ -100,8 +103,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, data in zip(batch.column("path").to_pylist(), batch.column("content")):
-                records = [_converted(name, *record) for record in parse_arc(data.as_py())]
-                yield _batch(records, RECORD_SCHEMA)
+                yield from _batches((_converted(name, *record) for record in parse_arc(data.as_py())), RECORD_SCHEMA)
 
     return _files(spark, path).mapInArrow(run, RECORD_SCHEMA)
 
@@ -110,6 +112,19 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
+def _batches(records: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of a few megabytes; a larger record goes alone."""
+    waiting: list[tuple] = []
+    held = 0
+    for record in records:
+        waiting.append(record)
+        held += sum(len(v) for v in record if isinstance(v, bytes))
+        if held > CHUNK_BYTES:
+            yield _batch(waiting, schema)
+            waiting, held = [], 0
+    yield _batch(waiting, schema)
+
+
 def _batch(records: list[tuple], schema: str) -> pa.RecordBatch:
     names, types = zip(*(f.split() for f in schema.split(", ")))
     columns = list(zip(*records)) or [()] * len(names)
@@ -162,25 +177,44 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("Content-Type", F.when(has_http, "application/http;msgtype=response").otherwise(F.col("content_type"))),
         line("Content-Length", (F.octet_length("http") + F.octet_length("payload")).cast("string")),
     )
-    record = F.concat(F.concat(head, F.lit(END_OF_RECORD)).cast("binary"), F.col("http"), F.col("payload"))
-    writer = records.select(record.cast("string").alias("value")).write
-    writer.options(lineSep=END_OF_RECORD, compression="gzip", **{"zlib.compress.level": "BEST_SPEED"}).text(path)
+    record = F.concat(F.concat(head, F.lit(END_OF_RECORD)).cast("binary"), F.col("http"), F.col("payload"), F.lit(END_OF_RECORD).cast("binary"))
+    members = records.select(record.alias("record")).mapInArrow(_members, "value binary, last int")
+    # Spark ends each value with a line separator. The last byte of a member, the highest of
+    # its size, takes that part: zero for records of less than 16 MB. Larger ones follow, by that byte.
+    seen = Observation()
+    _write_members(members.observe(seen, F.collect_set("last").alias("last")), 0, path)
+    for last in sorted({*seen.get["last"]} - {0}):
+        _write_members(members, last, path)
+
+
+def _write_members(members: DataFrame, last: int, path: str) -> None:
+    rows = members.filter(F.col("last") == last).select(F.col("value").cast("string"))
+    rows.write.mode("append" if last else "error").options(lineSep=chr(last), compression="none").text(path)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gzip each record by itself; the last byte of each member stands apart."""
+    for batch in batches:
+        members = [gzip.compress(record.as_py(), 1, mtime=0) for record in batch.column(0)]
+        columns = [pa.array([m[:-1] for m in members], pa.binary()), pa.array([m[-1] for m in members], pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, names=["value", "last"])
 
 
 def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields, by lower-case name, and block of each record."""
-    data, at = _opened(data), 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        version, *lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not version.startswith("WARC/"):
+    stream, at = _opened(data), 0
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
             raise ValueError(f"no record starts at byte {at}")
-        fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(fields["content-length"])
-        if data[at : at + 4] != b"\r\n\r\n":
+        lines = list(iter(stream.readline, b"\r\n"))
+        names = (line.decode("utf-8", "replace").partition(":") for line in lines)
+        fields = {k.lower(): v.strip() for k, _, v in names}
+        length = int(fields["content-length"])
+        block = stream.read(length)
+        at += len(version) + sum(map(len, lines)) + 2 + length
+        if len(block) < length or stream.read(4) != b"\r\n\r\n":
             raise ValueError(f"the record before byte {at} does not end there")
-        yield fields, data[start:at]
+        yield fields, block
         at += 4
 
 
@@ -195,7 +229,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column("content"):
-                yield _batch([row(*record) for record in parse_warc(data.as_py())], STORED_SCHEMA)
+                yield from _batches((row(*record) for record in parse_warc(data.as_py())), STORED_SCHEMA)
 
     return _files(spark, path).mapInArrow(run, STORED_SCHEMA)
 

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,35 @@ def test_conversion_keeps_content_and_links_copies(spark, tmp_path):
     assert by_key["3"].date == "2002-03-04T05:06:07Z"
 
 
+def gzip_members(data: bytes) -> list[bytes]:
+    found = []
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        found.append(member.decompress(data))
+        assert member.eof
+        data = member.unused_data
+    return found
+
+
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    large = b"0123456789abcdef" * (17 << 16)  # over 16 MB
+    pages = [page(1, b"a\n\0b"), page(2, b""), page(3, large), page(4, b"z" * 70_000)]
+    (tmp_path / "one.arc").write_bytes(arc_file(1, [(f"http://a/{i}", p) for i, p in enumerate(pages)]))
+    out = fresh_location(spark, "warc")
+    convert_archives(spark, str(tmp_path), out)
+    members = [m for f in spark.read.format("binaryFile").load(out).collect() for m in gzip_members(f.content)]
+    assert len(members) == 5 and all(m.startswith(b"WARC/1.1") and m.endswith(b"\r\n\r\n") for m in members)
+    stored = {r.url: r.payload for r in read_warc(spark, out).filter("type = 'response'").collect()}
+    assert stored["http://a/2"] == large and stored["http://a/0"] == b"a\n\0b"
+
+
+def test_empty_folder_of_archives(spark, tmp_path):
+    (tmp_path / "none.arc").write_bytes(b"")
+    out = fresh_location(spark, "warc")
+    convert_archives(spark, str(tmp_path), out)
+    assert read_warc(spark, out).collect() == []
+
+
 def test_min_bytes_leaves_small_payloads_alone(spark, tmp_path):
     (tmp_path / "one.arc").write_bytes(arc_file(1, [("http://a/1", page(1, b"xy")), ("http://a/2", page(2, b"xy"))]))
     out = fresh_location(spark, "warc")
