@@ -195,7 +195,7 @@ def _write_members(members: DataFrame, last: int, path: str) -> None:
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gzip each record by itself; the last byte of each member stands apart."""
     for batch in batches:
-        members = [gzip.compress(record.as_py(), 1, mtime=0) for record in batch.column(0)]
+        members = [gzip.compress(record.as_py(), 6, mtime=0) for record in batch.column(0)]
         columns = [pa.array([m[:-1] for m in members], pa.binary()), pa.array([m[-1] for m in members], pa.int32())]
         yield pa.RecordBatch.from_arrays(columns, names=["value", "last"])
 
