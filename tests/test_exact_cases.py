@@ -106,6 +106,6 @@ def test_reruns_into_one_place_add_nothing_twice(spark, sf0001):
 def test_orphans_come_from_delivered_names_that_break_a_rule(spark, sf001):
     orphans = rules.foreign_key_violations(spark, sf001).collect()
     delivered = {r.employee_id: r.full_name for r in loading.employee_master_upsert(spark, sf001).collect()}
-    assert all(delivered[r.employee_id] == r.full_name for r in orphans)
+    assert orphans and all(delivered[r.employee_id] == r.full_name for r in orphans)
     names = spark.createDataFrame([(r.employee_id, r.full_name) for r in orphans], "employee_id long, full_name string")
     assert validation.validate_employees(names).count() == 0
