@@ -47,3 +47,13 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, folder_name, name, job, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(job(spark, folder).collect(), duck(folder, sql))
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_outliers_match_reference_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    got, want = (
+        [(*r[:3], round(r[3], 6)) for r in rows]
+        for rows in (analytics.shift_length_outliers(spark, folder).collect(), duck(folder, ref.SHIFT_LENGTH_OUTLIERS_SQL))
+    )
+    assert_same_rows(got, want)
