@@ -50,7 +50,7 @@ def test_run_equals_rules_over_all_staged_rows(spark, request, folder):
 def test_later_deliveries_add_to_earlier_ones_and_failures_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(staging, "MOST_PARTS", 2)
     root = fresh_location(spark, "incremental")
-    # Made-up deliveries. Employee 0 is accepted, so a shift without an employee id is his or hers.
+    # Made-up deliveries. Employee 0 is accepted, so a shift without an employee id counts as theirs.
     start = {
         "temp_employees": spark.createDataFrame([(0, "Nobody"), (5, "Ann")], schemas.STAGED_EMPLOYEES),
         "temp_worktimes": spark.createDataFrame([(1, None, "1.01.2024", "8:00:00", "1.01.2024", "9:00:00")], schemas.STAGED_WORKTIMES),
