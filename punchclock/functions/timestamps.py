@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 # Grammar of one instant: day, month, year, spaces, hour, minute, second, optional fraction.
 INSTANT_PATTERN = r"^([0-9]{1,2})\.([0-9]{2})\.([0-9]{4}) +([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])(?:[.,]([0-9]+))?\z"
 
+# Other layouts and the usual one for each: ISO dates, one-digit months, times without seconds.
+OTHER_LAYOUTS = (
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ", "$3.$2.$1 "),
+    (r"^([0-9]{1,2})\.([0-9])\.", "$1.0$2."),
+    (r"^([^ ]+ +[0-9]{1,2}:[0-9]{2})\z", "$1:00"),
+)
+
 SECONDS_PER_HOUR = 3600
 OVERTIME_THRESHOLD_SECONDS = 8 * 3600
 MICROS_PER_UNIT = 1_000_000
@@ -33,9 +40,28 @@ def parse_instant(date_text: Column | str, time_text: Column | str) -> Column:
     the month's length) and the instant are then plain integer arithmetic on the day
     number, so no string-to-decimal conversion or exception-driven constructor runs per row.
     """
+    return _parse(_instant_text(date_text, time_text))
+
+
+def parse_misformatted_instant(date_text: Column | str, time_text: Column | str) -> Column:
+    """As :func:`parse_instant`, but with further layouts that can mean one instant only.
+
+    The month may have one digit, the date may be written ``yyyy-MM-dd``, and the time may end
+    after the minutes. Slashes, two-digit years and AM or PM stay invalid.
+    """
+    text = _instant_text(date_text, time_text)
+    for layout, usual in OTHER_LAYOUTS:
+        text = F.regexp_replace(text, layout, usual)
+    return _parse(text)
+
+
+def _instant_text(date_text: Column | str, time_text: Column | str) -> Column:
     d = F.col(date_text) if isinstance(date_text, str) else date_text
     t = F.col(time_text) if isinstance(time_text, str) else time_text
-    text = F.concat(d, F.lit(" "), t)
+    return F.concat(d, F.lit(" "), t)
+
+
+def _parse(text: Column) -> Column:
     parts = F.split(F.when(text.rlike(INSTANT_PATTERN), text), "[.:, ]+")
     day, month, year, hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(6))
     fraction = F.coalesce(F.get(parts, 6), F.lit(""))

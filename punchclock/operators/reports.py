@@ -9,6 +9,7 @@ only the small per-employee result is joined to the names.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from punchclock.functions.timestamps import (
     overtime_micro_hours,
     OVERTIME_THRESHOLD_SECONDS,
 )
-from punchclock.operators.joins import shift_seconds
+from punchclock.operators.joins import BROADCAST_LOOKUP_ROWS, shift_seconds
 
 
 def month_range(month: int, year: int) -> tuple[date, date] | None:
@@ -101,12 +102,12 @@ def overtime_report(accepted_employees: DataFrame, clean_shifts: DataFrame, mont
 # ---------------------------------------------------------------- all months
 
 
-def monthly_facts(clean_shifts: DataFrame) -> DataFrame:
-    """Per accepted employee and start month: shifts, seconds, overtime shifts and overtime."""
+def monthly_facts(clean_shifts: DataFrame, *by: str) -> DataFrame:
+    """Per accepted employee, start month and columns ``by``: shifts, seconds, overtime shifts and overtime."""
     facts = shift_seconds(clean_shifts).withColumn("year", F.year("start_date")).withColumn(
         "month", F.month("start_date")
     )
-    return facts.groupBy("emp", "year", "month").agg(
+    return facts.groupBy("emp", "year", "month", *by).agg(
         F.count(F.lit(1)).alias("shifts"),
         F.sum("seconds").alias("seconds"),
         F.count(F.when(F.col("seconds") > OVERTIME_THRESHOLD_SECONDS, 1)).alias("overtime_shifts"),
@@ -195,9 +196,8 @@ def month_over_month_hours_change(monthly_hours: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- report requests
 
-# Largest number of absence requests expanded per pass (each pass attaches one bounded
-# array of requests to every employee row).
-ABSENCE_REQUESTS_PER_PASS = 10_000
+# Absence requests that an employee row meets at a time, about.
+REQUESTS_PER_ARRAY = 10_000
 
 
 def requested_reports_batch(
@@ -234,30 +234,74 @@ def requested_reports_batch(
     absence = calls.where(F.col("report") == "absence").select(
         "call_id", F.when(F.col("month").between(1, 12), ym).alias("_ym")
     )
-    n_absence = absence.count()
-    passes = max(1, -(-n_absence // ABSENCE_REQUESTS_PER_PASS))
-    if passes > 1:
-        absence = absence.withColumn("_pass", F.pmod(F.xxhash64("call_id"), F.lit(passes)))
-    for p in range(passes):
-        chunk = absence if passes == 1 else absence.where(F.col("_pass") == p)
-        requests = chunk.select(F.collect_list(F.struct("call_id", "_ym")).alias("r")).scalar()
-        keep = F.filter("_requests", lambda r: ~F.coalesce(F.array_contains(F.col("_worked"), r["_ym"]), F.lit(False)))
-        valued.append(
-            roster.withColumn("_requests", requests)
-            .select("emp", "full_name", "_worked", "_requests")
-            .select("emp", "full_name", F.explode(keep).alias("_r"))
-            .select(
-                F.col("_r.call_id").alias("call_id"),
-                F.lit("absence").alias("report"),
-                F.col("emp").alias("ID"),
-                F.col("full_name").alias("Osoba"),
-                F.lit(None).cast("decimal(38,6)").alias("value"),
-            )
-        )
-    out = valued[0]
-    for v in valued[1:]:
-        out = out.unionByName(v)
-    return out
+    absent = _absence_rows(
+        roster, absence, lambda r: ~F.coalesce(F.array_contains(F.col("_worked"), r["_ym"]), F.lit(False))
+    )
+    return valued[0].unionByName(valued[1]).unionByName(absent)
+
+
+def _absence_rows(roster: DataFrame, requests: DataFrame, absent: Callable[[Column], Column]) -> DataFrame:
+    """Rows of absence requests: employees of ``roster`` for whom ``absent(request)`` holds.
+
+    Each employee meets the requests in arrays of bounded length, so no request is paired with
+    an employee who isn't in its answer.
+    """
+    n_requests = requests.count()
+    n_arrays = max(1, -(-n_requests // REQUESTS_PER_ARRAY))
+    arrays = requests.groupBy(F.pmod(F.xxhash64("call_id"), F.lit(n_arrays).cast("long")).alias("_array")).agg(
+        F.collect_list(F.struct(*requests.columns)).alias("_requests")
+    )
+    if n_requests <= BROADCAST_LOOKUP_ROWS:
+        arrays = F.broadcast(arrays)
+    every = F.sequence(F.lit(0).cast("long"), F.lit(n_arrays - 1).cast("long"))
+    met = roster.withColumn("_array", F.explode(every)).join(arrays, "_array")
+    return met.select("emp", "full_name", F.explode(F.filter("_requests", absent)).alias("_r")).select(
+        F.col("_r.call_id").alias("call_id"),
+        F.lit("absence").alias("report"),
+        F.col("emp").alias("ID"),
+        F.col("full_name").alias("Osoba"),
+        F.lit(None).cast("decimal(38,6)").alias("value"),
+    )
+
+
+def reports_as_of_request(employees: DataFrame, clean_shifts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Rows of every logged report request, from what had been delivered when it was made.
+
+    ``employees`` and ``clean_shifts`` are the clean tables with ``received_at``, the arrival of
+    the file that staged each row. A shift counts from when both it and its employee are there.
+    Totals per employee and month are kept for every arrival that changed them, and a request
+    takes the ones that held at its time.
+    """
+    facts = monthly_facts(clean_shifts, "received_at")
+    names = employees.select(F.col("employee_id").alias("emp"), "full_name", F.col("received_at").alias("_since"))
+    in_time = Window.partitionBy("emp", "year", "month").orderBy("received_at")
+    so_far = facts.select(
+        "emp", "year", "month", "received_at",
+        F.lead("received_at").over(in_time).alias("_until"),
+        *[F.sum(c).over(in_time).alias(c) for c in ("seconds", "ot_micro")],
+    )
+    at = F.col("requested_at")
+    held = (F.col("received_at") <= at) & (F.col("_until").isNull() | (F.col("_until") > at)) & (F.col("_since") <= at)
+    value = F.when(F.col("report") == "hours", micro_hours(F.col("seconds"))).otherwise(F.col("ot_micro"))
+    valued = (
+        calls.where(F.col("report").isin("hours", "overtime"))
+        .join(so_far.join(names, "emp"), ["year", "month"])
+        .where(held)
+        .select("call_id", "report", F.col("emp").alias("ID"), F.col("full_name").alias("Osoba"), as_hours_decimal(value).alias("value"))
+    )
+
+    ym = F.col("year") * 100 + F.col("month")
+    first = facts.groupBy("emp", ym.alias("_ym")).agg(F.min("received_at").alias("_first"))
+    worked = first.groupBy("emp").agg(F.map_from_entries(F.collect_list(F.struct("_ym", "_first"))).alias("_worked"))
+    absence = calls.where(F.col("report") == "absence").select(
+        "call_id", F.when(F.col("month").between(1, 12), ym).alias("_ym"), "requested_at"
+    )
+
+    def absent(request: Column) -> Column:
+        present = F.try_element_at(F.col("_worked"), request["_ym"]) <= request["requested_at"]
+        return (F.col("_since") <= request["requested_at"]) & ~F.coalesce(present, F.lit(False))
+
+    return valued.unionByName(_absence_rows(names.join(worked, "emp", "left"), absence, absent))
 
 
 def weekly_hours_over_limit(accepted_employees: DataFrame, clean_shifts: DataFrame, limit_hours: int = 48) -> DataFrame:

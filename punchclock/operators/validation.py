@@ -9,6 +9,7 @@ V4-V8, exactly as the validator short-circuits it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from punchclock.functions.compute_once import with_computed
 from punchclock.functions.names import has_disallowed_char, is_empty_name
-from punchclock.functions.timestamps import parse_instant, starts_after, time_of_day
+from punchclock.functions.timestamps import parse_instant, parse_misformatted_instant, starts_after, time_of_day
 from punchclock.operators.joins import lookup_left_join
 from punchclock.operators.numbering import number_rows
 from punchclock.session import checkpoint_dir
@@ -124,15 +125,15 @@ def employee_rule_violations(staged: DataFrame, code: str) -> DataFrame:
 # ---------------------------------------------------------------- shifts
 
 
-def parse_worktimes(staged: DataFrame) -> DataFrame:
+def parse_worktimes(staged: DataFrame, parse: Callable[[str, str], Column] = parse_instant) -> DataFrame:
     """Add ``start`` and ``stop``: parsed instant structs (null when the text is invalid).
 
     Each row's text is parsed once (see ``punchclock.functions.compute_once``), however many
     rules read the result; start and stop are parsed in separate projections so that each
     stays small enough for whole-stage code generation.
     """
-    with_start = with_computed(staged, {"start": parse_instant("start_date", "start_time")})
-    return with_computed(with_start, {"stop": parse_instant("stop_date", "stop_time")})
+    with_start = with_computed(staged, {"start": parse("start_date", "start_time")})
+    return with_computed(with_start, {"stop": parse("stop_date", "stop_time")})
 
 
 def worktime_row_conditions(parsed: DataFrame) -> dict[str, Column]:
@@ -183,9 +184,11 @@ def sound_worktimes(staged: DataFrame) -> DataFrame:
     return parsed.where(~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"]))
 
 
-def accepted_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
+def accepted_worktimes(
+    staged: DataFrame, accepted_employees: DataFrame, parse: Callable[[str, str], Column] = parse_instant
+) -> DataFrame:
     """Parsed staged shifts that break no rule (boolean checks only, no messages built)."""
-    checked = _with_employee_check(parse_worktimes(staged), accepted_employees, staged)
+    checked = _with_employee_check(parse_worktimes(staged, parse), accepted_employees, staged)
     conds = worktime_row_conditions(checked)
     ok = ~(conds["V4"] | conds["V5"] | conds["V6"] | conds["V7"] | conds["V8"]) & F.col("_known")
     return checked.where(ok)
@@ -209,6 +212,11 @@ def typed_worktimes(annotated: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def repaired_worktimes(misread: DataFrame, accepted_employees: DataFrame) -> DataFrame:
+    """Of staged shifts with an invalid start or stop, those that break no rule in another layout, typed."""
+    return typed_worktimes(accepted_worktimes(misread, accepted_employees, parse_misformatted_instant))
+
+
 def validate_worktimes(staged: DataFrame, accepted_employees: DataFrame) -> DataFrame:
     """Accepted shifts (no rule broken), typed as published to the clean shift table."""
     return typed_worktimes(accepted_worktimes(staged, accepted_employees))

@@ -1,4 +1,4 @@
-"""Judge rejected shifts again once their employees have been delivered."""
+"""Judge rejected shifts again: once their employees have been delivered, or in another layout."""
 
 from __future__ import annotations
 
@@ -25,7 +25,6 @@ def replay_into(root: str, staged_worktimes: DataFrame, merged: DataFrame) -> Da
     """
     spark = staged_worktimes.sparkSession
     checkpoint_dir(spark)
-    earlier, version = tables.current_version(spark, root), tables.new_version(root)
     employees, log = tables.read_current(spark, root, "employees", "validation_errors")
     accepted = validation.validate_employees(merged).checkpoint()
     unknown = log.where("entity = 'worktime' and rule = 'V9'").select(F.col("record_id").alias("id"))
@@ -33,14 +32,49 @@ def replay_into(root: str, staged_worktimes: DataFrame, merged: DataFrame) -> Da
     replayed = validation.typed_worktimes(rejected).join(accepted, "employee_id").checkpoint()
 
     kept = employees.join(accepted, "employee_id", "left_anti")
-    tables.write_table(accepted.unionByName(kept), f"{version}/employees")
-    by_month = replayed.drop("full_name").withColumn("start_month", pipeline.start_month())
-    tables.write_table(by_month, f"{version}/worktimes", "start_month")
+    _publish_also(root, accepted.unionByName(kept), replayed.drop("full_name"), log)
+    return replayed.select("id", "employee_id", "full_name", "start_ts", "stop_ts")
+
+
+def _publish_also(root: str, employees: DataFrame, shifts: DataFrame, log: DataFrame) -> None:
+    """Publish ``employees``, the clean shifts so far and ``shifts``, and the log without these."""
+    spark = shifts.sparkSession
+    earlier, version = tables.current_version(spark, root), tables.new_version(root)
+    tables.write_table(employees, f"{version}/employees")
+    tables.write_table(shifts.withColumn("start_month", pipeline.start_month()), f"{version}/worktimes", "start_month")
     tables.continue_table(spark, version, "worktimes", earlier)
-    settled = replayed.select(F.col("id").alias("record_id"), F.lit("worktime").alias("entity"))
+    settled = shifts.select(F.col("id").alias("record_id"), F.lit("worktime").alias("entity"))
     tables.write_table(log.join(settled, ["record_id", "entity"], "left_anti").select(*log.columns), f"{version}/validation_errors")
     tables.commit_version(spark, version)
-    return replayed.select("id", "employee_id", "full_name", "start_ts", "stop_ts")
+
+
+def repair_into(root: str, staged_worktimes: DataFrame) -> DataFrame:
+    """Publish shifts that were rejected for the layout of a date or time and are right otherwise.
+
+    ``root`` holds the tables of a validation run, whose violation log tells which shifts to read
+    again. A repaired shift leaves the log, so a further run publishes it no second time.
+    Returns the shifts that this run publishes.
+    """
+    spark = staged_worktimes.sparkSession
+    checkpoint_dir(spark)
+    employees, log = tables.read_current(spark, root, "employees", "validation_errors")
+    invalid = log.where("entity = 'worktime' and rule in ('V6', 'V7')").select(F.col("record_id").alias("id")).distinct()
+    misread = staged_worktimes.join(invalid, "id", "left_semi")
+    repaired = validation.repaired_worktimes(misread, employees).checkpoint()
+    _publish_also(root, employees, repaired, log)
+    return repaired.select("id", "employee_id", "start_ts", "stop_ts")
+
+
+def repair_misformatted_shifts(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Recover shifts whose date or time was written in another unambiguous layout.
+
+    The staged tables are validated first if ``dest`` holds no published tables yet.
+    """
+    t = Timesheets(spark, tables_dir)
+    root = dest or fresh_location(spark, "repaired")
+    if tables.current_version(spark, root) is None:
+        pipeline.validate_and_publish(t.staged_employees, t.staged_worktimes, root)
+    return repair_into(root, t.staged_worktimes)
 
 
 def replay_rejected_shifts(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchclock.operators import reports
+from punchclock.operators import loading, reports, validation
 from punchclock.plans.context import Timesheets
+from punchclock.sources.delivered import EMPLOYEE_FILE, WORKTIME_FILE, FileKind
 
 
 def absent_employees_report(spark: SparkSession, tables_dir: str, month: int = 1, year: int = 2023) -> DataFrame:
@@ -49,3 +50,20 @@ def month_over_month_hours_change(spark: SparkSession, tables_dir: str) -> DataF
 def daily_overtime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Timesheets(spark, tables_dir)
     return reports.daily_overtime_report(t.accepted_employees, t.clean_worktimes)
+
+
+def _staged_with_arrival(lines: DataFrame, layout: FileKind) -> DataFrame:
+    rows, files = loading.staged_rows(lines, layout)
+    return rows.join(files.select("file_name", "received_at"), "file_name")
+
+
+def reports_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer each logged request from the files that had been delivered when it was made.
+
+    Whether a file loads depends on earlier files alone, so one load of all files tells what
+    was staged at any time.
+    """
+    t = Timesheets(spark, tables_dir)
+    employees = validation.validate_employees(_staged_with_arrival(t.employee_lines, EMPLOYEE_FILE), "received_at")
+    accepted = validation.accepted_worktimes(_staged_with_arrival(t.shift_lines, WORKTIME_FILE), employees)
+    return reports.reports_as_of_request(employees, validation.typed_worktimes(accepted, "received_at"), t.report_calls)
