@@ -49,21 +49,32 @@ def merge_deliveries(spark: SparkSession, root: str, start: dict[str, DataFrame]
     current together. Applying the changes to the old clean tables gives the new ones, so a
     further run with the same files lists none.
     """
-    version = tables.new_version(root)
-    if tables.current_version(spark, root) is None:
+    version, earlier_parts, shifts = tables.new_version(root), staging.current_parts(spark, root), None
+    if earlier_parts:
+        staged, employees, shifts = tables.read_current(spark, root, "temp_employees", "employees", "worktimes")
+    else:
         staged = start["temp_employees"]
         employees = validation.validate_employees(staged)
-        shifts = validation.validate_worktimes(start["temp_worktimes"], employees)
-    else:
-        staged, employees, shifts = tables.read_current(spark, root, "temp_employees", "employees", "worktimes")
     merged = tables.write_table(merged_employees(staged, delivered["temp_employees"]), f"{version}/temp_employees")
     name = "temp_worktimes"
     parts = stage_deliveries(spark, root, version, {name: start[name]}, {name: delivered[name]})
     _, published = validate_into(merged, staging.union_of(spark, parts, name), version, keys_checked=True)
-    changes = differences("employee", "employee_id", employees, published["employees"]).unionByName(
-        # A shift's id stands for the same entry for good; only whether it is accepted changes.
-        differences("worktime", "id", shifts.select("id"), published["worktimes"])
+    people = differences("employee", "employee_id", employees, published["employees"]).checkpoint()
+
+    # Staged shifts never change. Which ones are clean changes with their employees alone, so only
+    # shifts of employees that came or went are looked at, and the newly staged ones.
+    came, went = (people.where(F.col("change") == c).select(F.col("record_id").alias("employee_id")) for c in ("insert", "delete"))
+    if shifts is None:
+        theirs = start[name].withColumn("employee_id", F.coalesce("employee_id", F.lit(0).cast("long")))
+        gone = validation.validate_worktimes(theirs.join(went, "employee_id", "left_semi"), employees)
+    else:
+        gone = shifts.join(went, "employee_id", "left_semi")
+    delivered_ids = staging.rows_staged_in(spark, version, name).select("id")
+    clean = published["worktimes"]
+    new = clean.join(delivered_ids, "id", "left_semi").unionByName(
+        clean.join(came, "employee_id", "left_semi").join(delivered_ids, "id", "left_anti").select(*clean.columns)
     )
+    changes = people.unionByName(differences("worktime", "id", gone.select("id"), new))
     listed = tables.write_table(changes.select(*CHANGE), f"{version}/changes")
     tables.commit_version(spark, version)
     return listed

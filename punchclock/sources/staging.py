@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from punchclock import schemas
 from punchclock.session import shuffle_partitions
 from punchclock.sources.delivered import EMPLOYEE_FILE, WORKTIME_FILE, FileKind
-from punchclock.sources.tables import current_version
+from punchclock.sources.tables import current_version, exists
 
 STAGING = {"temp_employees": EMPLOYEE_FILE, "temp_worktimes": WORKTIME_FILE}
 STAGED_BY = StructField("file_name", StringType(), True)
@@ -89,6 +89,12 @@ def union_of(spark: SparkSession, parts: list[Part], name: str) -> DataFrame:
     return reduce(DataFrame.union, frames) if frames else spark.createDataFrame([], SCHEMAS[name])
 
 
+def rows_staged_in(spark: SparkSession, version: str, name: str) -> DataFrame:
+    """The rows that delivered files added to a staging table in one version."""
+    folder = f"{version}/{name}"
+    return spark.read.schema(SCHEMAS[name]).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], SCHEMAS[name])
+
+
 def read_staging(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A staging table of the current version: 'temp_employees' or 'temp_worktimes'."""
     return union_of(spark, current_parts(spark, root), name)

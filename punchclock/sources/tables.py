@@ -66,6 +66,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def new_version(table_path: str) -> str:
     """Path of a new version folder, later than all earlier ones; nothing is created yet."""
     now = time.time_ns()
