@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +118,25 @@ def test_models_learn_something(spark, sf001):
     assert forecast.where("forecast_hours < 0").count() == 0
     clusters = analytics.shift_pattern_clusters(spark, sf001)
     assert clusters.select("cluster").distinct().count() > 1
+
+
+def test_absence_features_equal_plain_counting_and_need_no_subquery(spark):
+    from punchclock.operators import models
+
+    # Made up for the test: (employee, month of 2024, hours); nobody works in April.
+    work = [(1, 1, 8), (1, 2, 4), (1, 2, 2), (1, 5, 1), (2, 2, 3), (2, 3, 5), (3, 3, 0)]
+    shifts = spark.createDataFrame([(e, date(2024, m, 1), datetime(2024, m, 1), datetime(2024, m, 1, h)) for e, m, h in work],
+                                   "employee_id long, start_date date, start_ts timestamp_ntz, stop_ts timestamp_ntz")
+    employees = spark.createDataFrame([(1,), (2,), (3,), (4,)], "employee_id long")
+    want = set()
+    for e in (1, 2, 3, 4):
+        hours = {m: [float(h) for f, n, h in work if (f, n) == (e, m)] for m in range(-2, 7)}
+        for m in (1, 2, 3, 5):
+            absent_next = float(not hours[m + 1]) if m + 1 in (2, 3) else None
+            lags = [sum(hours[m - k]) for k in (1, 2, 3)]
+            want.add((e, 2024 * 12 + m - 1, float(bool(hours[m])), sum(hours[m]), float(len(hours[m])), *lags, absent_next))
+    features = models.absence_features(employees, shifts)
+    got = features.collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    # A subquery would go to every task as a plan of its own, which can't always be serialized.
+    assert "ubquery" not in features._jdf.queryExecution().executedPlan().toString()
