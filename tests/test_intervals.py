@@ -6,6 +6,9 @@ exercised as well as the default one-day buckets.
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime
+
 import duckdb
 import pytest
 
@@ -110,6 +113,33 @@ def test_month_split(shifts):
     assert_same_rows(intervals.hours_split_at_month_boundaries(clean).collect(), want)
 
 
+def test_months_inside_long_shifts_are_spread_after_aggregation(spark):
+    # Made up for the test: mistyped years, shifts that touch or cross month starts, and null ids.
+    rows = [
+        (1, datetime(1204, 2, 3, 4), datetime(2024, 5, 6, 7)),
+        (1, datetime(2024, 4, 30, 22), datetime(2024, 5, 1, 6)),
+        (1, datetime(2023, 12, 31, 22), datetime(9999, 12, 31, 23, 59, 59)),
+        (2, datetime(2024, 1, 31, 22), datetime(2024, 2, 1)),
+        (2, datetime(2024, 2, 1), datetime(2024, 3, 1)),
+        (2, datetime(2024, 3, 5), datetime(2024, 3, 5)),
+        (None, datetime(2024, 1, 31, 22), datetime(2024, 2, 1, 1)),
+        (0, datetime(2024, 2, 1), datetime(2024, 2, 1, 2)),
+    ]
+    want = Counter()
+    for employee, start, stop in rows:
+        while start < stop:
+            year, month = start.year + start.month // 12, start.month % 12 + 1
+            end = stop if year > 9999 else min(stop, datetime(year, month, 1))
+            want[employee or 0, start.year, start.month] += round((end - start).total_seconds())
+            start = end
+    split = intervals.hours_split_at_month_boundaries(spark.createDataFrame(rows, "employee_id long, start_ts timestamp_ntz, stop_ts timestamp_ntz"))
+    got = split.collect()
+    assert len(got) == len(want) and {(r.employee_id, r.year, r.month): r.seconds for r in got} == want
+    # Aggregated months would fill a task's memory. The plan lists later steps first.
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("HashAggregate")
+
+
 def test_rest_period_violations(shifts):
     clean, con = shifts
     want = con.sql(
