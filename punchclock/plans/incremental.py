@@ -77,7 +77,7 @@ def add_delivered_files(
 def incremental_timesheet_run(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Add the delivered files of a folder to its staged tables and publish the outcome."""
     t = Timesheets(spark, tables_dir)
-    start = {"temp_employees": t.staged_employees, "temp_worktimes": t.staged_worktimes}
+    start = {"temp_employees": t.staged_employees, "temp_worktimes": t.stored_worktimes}
     delivered = {"temp_employees": t.employee_lines, "temp_worktimes": t.shift_lines}
     return add_delivered_files(spark, dest or fresh_location(spark, "timesheets"), start, delivered)
 
@@ -91,7 +91,7 @@ def append_shift_files_to_staging(spark: SparkSession, tables_dir: str, dest: st
     t = Timesheets(spark, tables_dir)
     root = dest or fresh_location(spark, "worktime_staging")
     version = tables.new_version(root)
-    stage_deliveries(spark, root, version, {"temp_worktimes": t.staged_worktimes}, {"temp_worktimes": t.shift_lines})
+    stage_deliveries(spark, root, version, {"temp_worktimes": t.stored_worktimes}, {"temp_worktimes": t.shift_lines})
     tables.commit_version(spark, version)
     (files,) = tables.read_current(spark, root, "files")
     return files.select("file_name", "received_at", "loaded", "rows")

@@ -92,3 +92,32 @@ def test_differences_tell_nulls_from_missing_rows(spark):
     new = spark.createDataFrame([(1, None), (2, "ann"), (4, "Di"), (5, None)], schemas.STAGED_EMPLOYEES)
     got = changes.differences("employee", "employee_id", old, new).select("record_id", "change", "employee_id", "full_name")
     assert sorted(map(tuple, got.collect())) == [(2, "update", 2, "ann"), (3, "delete", None, None), (4, "update", 4, "Di"), (5, "insert", 5, None)]
+
+
+def test_changes_are_listed_without_shuffling_clean_shifts(spark, monkeypatch):
+    # All rows are made up for the test. Bo's new name breaks a rule, Cy's is right now, and Di is new.
+    times = ("1.02.2024", "8:00:00", "1.02.2024", "16:00:00")
+    arrived = datetime(2024, 3, 1)
+    start = {
+        "temp_employees": spark.createDataFrame([(1, "Ann"), (2, "Bo"), (3, "C1")], schemas.STAGED_EMPLOYEES),
+        "temp_worktimes": spark.createDataFrame([(i, e, *times) for i, e in ((1, 1), (2, 2), (3, 3), (4, 5), (5, None))], schemas.STAGED_WORKTIMES),
+    }
+    files = {"temp_employees": ["2;B0", "3;Cy", "5;Di"], "temp_worktimes": [";".join((i, *times)) for i in ("10;1", "11;2", "12;3", "13;9")]}
+    delivered = {
+        name: spark.createDataFrame([(name, n, line, arrived) for n, line in enumerate(["header", *lines], 1)], "file_name string, line_no long, line string, received_at timestamp_ntz")
+        for name, lines in files.items()
+    }
+    plans, write = {}, tables.write_table
+
+    def watched(df, path, *by):
+        plans[path.split("/")[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, *by)
+
+    monkeypatch.setattr(tables, "write_table", watched)
+    got = changes.merge_deliveries(spark, fresh_location(spark, "changes"), start, delivered).collect()
+    assert sorted((c.entity, c.record_id, c.change, c.employee_id) for c in got) == [
+        ("employee", 2, "delete", None), ("employee", 3, "insert", 3), ("employee", 5, "insert", 5),
+        ("worktime", 2, "delete", None), ("worktime", 3, "insert", 3), ("worktime", 4, "insert", 5),
+        ("worktime", 10, "insert", 1), ("worktime", 12, "insert", 3),
+    ]
+    assert "BroadcastExchange" in plans["changes"] and "Exchange hashpartitioning" not in plans["changes"]
